@@ -99,48 +99,78 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
 
 
 def exact_quantiles(long_df: DataFrame, key_col: str, value_col: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float] | dict) -> DataFrame:
     """Linearly interpolated quantiles at position ``q·(n-1)`` per key.
 
     ``long_df`` holds one row per observation: ``(key, value)`` with non-null
-    values.  Returns ``(key, n, q_index, q, value)`` for every ``q`` in
-    ``probs`` (``q_index`` is its position in ``probs``).  The work is a
-    count per distinct value, running totals and a lookup of the needed
-    ranks, so no key's values are gathered into one task.
+    values.  ``probs`` is one list for every key or a dict of lists per key.
+    Returns ``(key, n, q_index, q, value)``, ``q_index`` being the position of
+    ``q`` in its list.  The work is a count per distinct value, running
+    totals and a lookup of the needed ranks, so no key's values are gathered
+    into one task.
     """
-    probs = [float(q) for q in probs]
     counts = long_df.groupBy(key_col, value_col).agg(F.count(F.lit(1)).alias("cnt"))
     cum = running_totals(counts, [key_col], [value_col], ["cnt"])
     sizes = counts.groupBy(key_col).agg(F.sum("cnt").alias("n"))
     with_n = cum.join(F.broadcast(sizes), on=key_col)
-    q_arr = F.array(*[F.lit(q) for q in probs])
+    if isinstance(probs, dict):
+        pairs = []
+        for k, qs in probs.items():
+            pairs += [F.lit(k), F.array(*[F.lit(float(q)) for q in qs]).cast("array<double>")]
+        q_arr = F.element_at(F.create_map(*pairs), F.col(key_col))
+    else:
+        q_arr = F.array(*[F.lit(float(q)) for q in probs]).cast("array<double>")
+    with_n = with_n.withColumn("_qs", q_arr).where(F.size("_qs") > 0)
     # Ranks needed for every quantile: floor and ceil of q·(n-1).
     targets = F.transform(
-        F.sequence(F.lit(0), F.lit(len(probs) - 1)),
-        lambda i: F.struct(
-            i.alias("qi"),
-            F.floor(F.element_at(q_arr, i + 1) * (F.col("n") - 1)).cast("bigint").alias("lo"),
-            F.ceil(F.element_at(q_arr, i + 1) * (F.col("n") - 1)).cast("bigint").alias("hi"),
+        F.col("_qs"),
+        lambda q, i: F.struct(
+            i.alias("qi"), q.alias("q"),
+            F.floor(q * (F.col("n") - 1)).cast("bigint").alias("lo"),
+            F.ceil(q * (F.col("n") - 1)).cast("bigint").alias("hi"),
         ),
     )
     start = F.col("cum_cnt") - F.col("cnt")
+
+    def covers(r: Column) -> Column:
+        return (r >= start) & (r < F.col("cum_cnt"))
+
     hits = with_n.select(
-        key_col, value_col, "n",
-        F.filter(targets, lambda t: ((t["lo"] >= start) & (t["lo"] < F.col("cum_cnt")))
-                 | ((t["hi"] >= start) & (t["hi"] < F.col("cum_cnt")))).alias("t"),
-        start.alias("start"), F.col("cum_cnt"),
+        key_col, value_col, "n", start.alias("start"), F.col("cum_cnt"),
+        F.filter(targets, lambda t: covers(t["lo"]) | covers(t["hi"])).alias("t"),
     ).where(F.size("t") > 0)
     exploded = hits.select(key_col, value_col, "n", "start", "cum_cnt", F.explode("t").alias("t"))
-    lo_val = F.max(F.when((F.col("t.lo") >= F.col("start")) & (F.col("t.lo") < F.col("cum_cnt")),
-                          F.col(value_col)))
-    hi_val = F.max(F.when((F.col("t.hi") >= F.col("start")) & (F.col("t.hi") < F.col("cum_cnt")),
-                          F.col(value_col)))
-    per_q = exploded.groupBy(key_col, "n", F.col("t.qi").alias("q_index")).agg(
-        lo_val.alias("v_lo"), hi_val.alias("v_hi"))
-    pos = F.element_at(q_arr, F.col("q_index") + 1) * (F.col("n") - 1)
+
+    def in_range(r: Column) -> Column:
+        return (r >= F.col("start")) & (r < F.col("cum_cnt"))
+
+    per_q = exploded.groupBy(key_col, "n", F.col("t.qi").alias("q_index"), F.col("t.q").alias("q")).agg(
+        F.max(F.when(in_range(F.col("t.lo")), F.col(value_col))).alias("v_lo"),
+        F.max(F.when(in_range(F.col("t.hi")), F.col(value_col))).alias("v_hi"))
+    pos = F.col("q") * (F.col("n") - 1)
     frac = pos - F.floor(pos)
-    return per_q.select(
-        key_col, "n", "q_index",
-        F.element_at(q_arr, F.col("q_index") + 1).alias("q"),
-        (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac).alias(value_col),
-    )
+    value = F.when(frac == 0, F.col("v_lo")).otherwise(
+        F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac)
+    return per_q.select(key_col, "n", "q_index", "q", value.alias(value_col))
+
+
+def adjacent_differences(long_df: DataFrame, key_col: str, order: Sequence[str],
+                         value_col: str) -> DataFrame:
+    """Per key, count neighbour differences in ``order``: all, ``>= 0`` and ``<= 0``.
+
+    Differences inside a range partition come from ``lag``; the pair that
+    straddles two partitions is formed from each segment's first value and
+    the previous segment's last value (a table of one row per segment).
+    """
+    staged = ordered_partitions(long_df.select(key_col, *order, value_col),
+                                [F.col(key_col).asc()] + _sort_keys(order))
+    w = Window.partitionBy(PID, key_col).orderBy(POS)
+    d_inner = staged.select(key_col, (F.col(value_col) - F.lag(value_col).over(w)).alias("d"))
+    segs = staged.groupBy(PID, key_col).agg(F.min_by(value_col, POS).alias("first"),
+                                            F.max_by(value_col, POS).alias("last"))
+    wb = Window.partitionBy(key_col).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    d_edge = segs.select(key_col, (F.col("first") - F.last("last", ignorenulls=True).over(wb)).alias("d"))
+    d = d_inner.unionByName(d_edge)
+    return d.groupBy(key_col).agg(F.count("d").alias("pairs"),
+                                  F.count(F.when(F.col("d") >= 0, 1)).alias("non_decreasing"),
+                                  F.count(F.when(F.col("d") <= 0, 1)).alias("non_increasing"))

@@ -6,8 +6,7 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from ctrlane.session import build_session  # noqa: E402  (path set just above)
+build_session = __import__("ctrlane.session", fromlist=["build_session"]).build_session
 
 TABLES = ["train_impressions", "test_impressions", "submission_template", "model_predictions",
           "cleaning_plan", "column_recommendations", "typed_plan", "category_maps"]
