@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrlane.operators.metrics import binary_metrics
+from ctrlane.functions.numeric import clean_probability
+from ctrlane.operators import calibration as cal
+from ctrlane.operators.metrics import binary_metrics, composite_score
 from ctrlane.sources.tables import read_table
 
+TREES, SEQUENCE = "trees", "sequence"
+
 
 def predictions(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return read_table(spark, data_dir, "model_predictions").where(F.col("split") == split)
@@ -18,3 +22,130 @@ def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     oof = predictions(spark, data_dir, "oof").select("model", "fold", "clicked", "p")
     grouped = oof.unionByName(oof.withColumn("fold", F.lit(None).cast("int")))
     return binary_metrics(grouped, ["model", "fold"], "clicked", "p")
+
+
+
+def _nan_null(p: str = "p"):
+    return F.when(~F.isnan(F.col(p)), F.col(p))
+
+
+def common_oof(spark: SparkSession, data_dir: str, cleaned: bool = True) -> DataFrame:
+    """OOF rows of IDs that both models scored: ``(ID, clicked, p1, p2)``."""
+    oof = predictions(spark, data_dir, "oof")
+    prep = clean_probability("p") if cleaned else F.col("p")
+    t = oof.where(F.col("model") == TREES).select("ID", "clicked", prep.alias("p1"))
+    s = oof.where(F.col("model") == SEQUENCE).select("ID", prep.alias("p2"))
+    return t.join(s, "ID")
+
+
+def common_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two models' raw OOF predictions paired on the IDs both have."""
+    pairs = common_oof(spark, data_dir, cleaned=False)
+    return pairs.select("ID", F.col("clicked").cast("tinyint"), F.col("p1").alias("p_trees"),
+                        F.col("p2").alias("p_sequence"))
+
+
+def model_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman correlation of the models' OOF predictions on common non-NaN rows."""
+    oof = predictions(spark, data_dir, "oof").where(~F.isnan("p"))
+    t = oof.where(F.col("model") == TREES).select("ID", F.col("p").alias("p1"))
+    s = oof.where(F.col("model") == SEQUENCE).select("ID", F.col("p").alias("p2"))
+    n, rho = cal.spearman(t.join(s, "ID").cache(), "p1", "p2")
+    return spark.createDataFrame([(n, rho)], "rows bigint, spearman double")
+
+
+def _test_model_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test ID: mean non-NaN p of each model over its rows (folds)."""
+    test = predictions(spark, data_dir, "test")
+    return test.groupBy("ID").agg(
+        F.avg(F.when(F.col("model") == TREES, _nan_null())).alias("p_trees"),
+        F.avg(F.when(F.col("model") == SEQUENCE, _nan_null())).alias("p_sequence"))
+
+
+def align_to_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's test prediction attached to every submission template ID."""
+    template = read_table(spark, data_dir, "submission_template").select("ID")
+    return template.join(_test_model_means(spark, data_dir), "ID", "left")
+
+
+def fold_mean_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold-averaged test predictions per model, then averaged over available models."""
+    test = predictions(spark, data_dir, "test").where(~F.isnan("p"))
+    per_model = test.groupBy("ID", "model").agg(F.avg("p").alias("pm"))
+    return per_model.groupBy("ID").agg(F.avg("pm").alias("p"), F.count(F.lit(1)).cast("int").alias("models"))
+
+
+def logit_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weight logit-space blend of the two models' fold-averaged test predictions."""
+    m = _test_model_means(spark, data_dir)
+    return m.select("ID", cal.logit_blend(F.col("p_trees"), F.col("p_sequence")).alias("p"))
+
+
+def temperature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the temperature minimising OOF weighted log loss."""
+    oof = predictions(spark, data_dir, "oof").select("model", "clicked", clean_probability("p").alias("p"))
+    return cal.fit_temperature(oof, ["model"], "clicked", "p")
+
+
+def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic map of the logit per model and fold, fitted on the other folds."""
+    oof = predictions(spark, data_dir, "oof").select(
+        "model", "fold", "clicked", clean_probability("p").alias("p"))
+    return cal.platt_fit(oof, "model", "fold", "clicked", "p")
+
+
+def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-decreasing least-squares calibration of each model's OOF predictions."""
+    oof = predictions(spark, data_dir, "oof").select(
+        "model", "ID", "clicked", clean_probability("p").alias("p"))
+    return cal.isotonic_fit(oof, "model", "clicked", "p", "ID").select("model", "ID", "p_calibrated")
+
+
+def linear_blend_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of two models minimising OOF log loss on common rows (21-point grid)."""
+    pairs = common_oof(spark, data_dir).cache()
+    n = pairs.count()
+    if n == 0:
+        return spark.createDataFrame([(0.5, None, 0)], "w double, logloss double, rows bigint")
+    weights = [round(i * 0.05, 10) for i in range(21)]
+    ll = cal.linear_blend_logloss(pairs, weights).collect()
+    best = min(((r["logloss"], r["w"]) for r in ll))
+    return spark.createDataFrame([(best[1], best[0], n)], "w double, logloss double, rows bigint")
+
+
+def search_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of two models maximising the composite OOF score (41-point grid)."""
+    pairs = common_oof(spark, data_dir).cache()
+    n = pairs.count()
+    if n == 0:
+        return spark.createDataFrame([(0.0, None, 0)], "w double, score double, rows bigint")
+    weights = [round(i * 0.025, 10) for i in range(41)]
+    scores = cal.blend_grid_scores(pairs, weights).select("w", "score").collect()
+    best = min(((-r["score"], r["w"]) for r in scores))
+    return spark.createDataFrame([(best[1], -best[0], n)], "w double, score double, rows bigint")
+
+
+def robust_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A blend weight shrunk toward the better model, falling back to it when blending trails."""
+    pairs = common_oof(spark, data_dir).cache()
+    n = pairs.count()
+    if n == 0:
+        return spark.createDataFrame([(0.0, None, 0.0, False)], "w double, score double, rho double, fallback boolean")
+    _, rho = cal.spearman(pairs, "p1", "p2")
+    rho = rho if rho is not None else 0.0
+    weights = [round(0.1 + i * 0.025, 10) for i in range(33)]
+    scores = {r["w"]: r["score"] for r in
+              cal.blend_grid_scores(pairs, weights + [0.0, 1.0]).select("w", "score").collect()}
+    s1, s2 = scores[1.0], scores[0.0]
+    w0 = 1.0 if s1 > s2 else 0.0
+    lam = 5.0 * max(0.0, 1.0 - rho) / max(1.0, n ** 0.5)
+    best = min(((-(scores[w] - lam * (w - w0) ** 2), w) for w in weights))
+    w = best[1]
+    fallback = scores[w] < max(s1, s2) - 1e-6
+    if fallback:
+        w = w0
+    return spark.createDataFrame([(w, scores[w], rho, fallback)],
+                                 "w double, score double, rho double, fallback boolean")
+
+
+__all__ = ["composite_score"]
