@@ -149,7 +149,7 @@ def exact_quantiles(long_df: DataFrame, key_col: str, value_col: str,
         F.max(F.when(in_range(F.col("t.hi")), F.col(value_col))).alias("v_hi"))
     pos = F.col("q") * (F.col("n") - 1)
     frac = pos - F.floor(pos)
-    value = F.when(frac == 0, F.col("v_lo")).otherwise(
+    value = F.when((frac == 0) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo")).otherwise(
         F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac)
     return per_q.select(key_col, "n", "q_index", "q", value.alias(value_col))
 
