@@ -8,12 +8,18 @@ Spark keeps NaN and null apart (NaN compares greater than every number and
 from __future__ import annotations
 
 import math
+import sys
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INF = float("inf")
 
+# NumPy kernels here run inside Arrow UDFs on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -153,3 +159,27 @@ TWO_PI = 2.0 * math.pi
 def cyclic(x: Column, period: int) -> tuple[Column, Column]:
     angle = F.lit(TWO_PI) * F.pmod(x, F.lit(float(period))) / F.lit(float(period))
     return F.sin(angle), F.cos(angle)
+
+
+def _poly_np(coeffs, x):
+    out = np.full_like(x, coeffs[-1])
+    for k in reversed(coeffs[:-1]):
+        out = out * x + k
+    return out
+
+
+def inverse_normal_cdf_np(p):
+    """NumPy version of :func:`inverse_normal_cdf` (same AS 241 coefficients)."""
+    p = np.asarray(p, dtype=np.float64)
+    q = p - 0.5
+    out = np.empty_like(p)
+    central = np.abs(q) <= 0.425
+    r = 0.180625 - q[central] ** 2
+    out[central] = q[central] * _poly_np(_A, r) / _poly_np(_B, r)
+    tail = ~central
+    rt = np.sqrt(-np.log(np.minimum(p[tail], 1.0 - p[tail])))
+    near = rt <= 5.0
+    val = np.where(near, _poly_np(_C, rt - 1.6) / _poly_np(_D, rt - 1.6),
+                   _poly_np(_E, rt - 5.0) / _poly_np(_F, rt - 5.0))
+    out[tail] = np.where(q[tail] < 0, -val, val)
+    return out

@@ -63,30 +63,39 @@ def _sum(a: Column) -> Column:
     return F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v.cast("double"))
 
 
-def _mean(a: Column) -> Column:
-    return _sum(a) / F.size(a)
+def moments(a: Column) -> Column:
+    """One pass over the array (Welford): struct of count, mean and sum of squared deviations."""
+    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+
+    def step(acc: Column, v: Column) -> Column:
+        x = v.cast("double")
+        n1 = acc["n"] + 1
+        delta = x - acc["mean"]
+        mean1 = acc["mean"] + delta / n1
+        return F.struct(n1.alias("n"), mean1.alias("mean"), (acc["m2"] + delta * (x - mean1)).alias("m2"))
 
+    return F.aggregate(a, zero, step)
 
-def _pop_std(a: Column, mean: Column) -> Column:
-    ss = F.aggregate(a, F.lit(0.0), lambda acc, v: acc + (v.cast("double") - mean) * (v.cast("double") - mean))
-    return F.sqrt(ss / F.size(a))
+
+def _mean(a: Column) -> Column:
+    return moments(a)["mean"]
 
 
 def mean_std(a: Column) -> tuple[Column, Column]:
     """Mean and population std; 0 and 0 for an empty array."""
-    n = F.size(a)
-    mean = _mean(a)
-    return (F.when(n > 0, mean).otherwise(F.lit(0.0)),
-            F.when(n > 0, _pop_std(a, mean)).otherwise(F.lit(0.0)))
+    m = moments(a)
+    n = m["n"]
+    return (F.when(n > 0, m["mean"]).otherwise(F.lit(0.0)),
+            F.when(n > 0, F.sqrt(F.greatest(m["m2"], F.lit(0.0)) / n)).otherwise(F.lit(0.0)))
 
 
 def series_stats(x: Column, ks: tuple[int, ...] = (3, 5, 10, 20)) -> list[Column]:
     """Level, spread, difference, slope and recent-window statistics of a series."""
     n = F.size(x)
-    mean = _mean(x)
+    mean, std = mean_std(x)
     d = F.zip_with(F.slice(x, 2, n - 1), F.slice(x, 1, n - 1), lambda a, b: a - b)
     has_d = n >= 2
-    d_mean = _mean(d)
+    d_mean, d_std = mean_std(d)
     ibar = (n - 1) / F.lit(2.0)
     sxy = F.aggregate(F.transform(x, lambda v, i: (i - ibar) * v), F.lit(0.0), lambda acc, v: acc + v)
     nd = n.cast("double")
@@ -94,14 +103,14 @@ def series_stats(x: Column, ks: tuple[int, ...] = (3, 5, 10, 20)) -> list[Column
     cols = [
         n.cast("int").alias("seq_len"),
         mean.alias("seq_mean"),
-        _pop_std(x, mean).alias("seq_std"),
+        std.alias("seq_std"),
         F.array_min(x).alias("seq_min"),
         F.array_max(x).alias("seq_max"),
         F.element_at(x, -1).alias("seq_last"),
         _sum(x).alias("seq_sum"),
         F.size(F.filter(x, lambda v: v != 0)).cast("int").alias("seq_nonzero"),
         F.when(has_d, d_mean).otherwise(F.lit(0.0)).alias("seq_diff_mean"),
-        F.when(has_d, _pop_std(d, d_mean)).otherwise(F.lit(0.0)).alias("seq_diff_std"),
+        F.when(has_d, d_std).otherwise(F.lit(0.0)).alias("seq_diff_std"),
         F.when(has_d, F.element_at(x, -1) - F.element_at(x, -2)).otherwise(F.lit(0.0)).alias("seq_last_diff"),
         F.when(has_d, sxy / (sxx + F.lit(1e-9))).otherwise(F.lit(0.0)).alias("seq_slope"),
     ]
@@ -132,7 +141,7 @@ def row_profile(a: Column) -> list[Column]:
     """Length, sum, mean, std, min, max, monotonic flags, unique and duplicate ratios."""
     n = F.size(a)
     empty = n == 0
-    mean = _mean(a)
+    mean, std = mean_std(a)
     pairs_up = F.zip_with(F.slice(a, 1, n - 1), F.slice(a, 2, n - 1), lambda x, y: x <= y)
     pairs_dn = F.zip_with(F.slice(a, 1, n - 1), F.slice(a, 2, n - 1), lambda x, y: x >= y)
     uniq = F.size(F.array_distinct(a)) / n
@@ -141,7 +150,7 @@ def row_profile(a: Column) -> list[Column]:
         n.cast("int").alias("length"),
         F.aggregate(a, F.lit(0).cast("bigint"), lambda acc, v: acc + v).alias("sum"),
         F.when(empty, null_d).otherwise(mean).alias("mean"),
-        F.when(empty, null_d).otherwise(_pop_std(a, mean)).alias("std"),
+        F.when(empty, null_d).otherwise(std).alias("std"),
         F.array_min(a).alias("min"),
         F.array_max(a).alias("max"),
         F.when(empty, F.lit(False)).when(n == 1, F.lit(True))
