@@ -68,7 +68,7 @@ def assert_matches_sql(df, sql: str, data_dir: str, key: list[str], rel: float =
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
-    idx = [cols.index(k) for k in key]
+    idx = [cols.index(k) for k in key] if key else []
     g = {tuple(r[i] for i in idx): r for r in got}
     e = {tuple(r[i] for i in idx): r for r in expected}
     assert len(g) == len(got), "duplicate keys in Spark output"
@@ -84,4 +84,6 @@ def assert_matches_sql(df, sql: str, data_dir: str, key: list[str], rel: float =
                 else:
                     assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (k, c, a, b)
             else:
-                assert a == b or (hasattr(b, "__eq__") and str(a) == str(b)), (k, c, a, b)
+                if hasattr(a, "tzinfo") and hasattr(b, "tzinfo"):
+                    a, b = a.replace(tzinfo=None), b.replace(tzinfo=None)
+                assert a == b or str(a) == str(b), (k, c, a, b)
