@@ -108,7 +108,7 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFra
 
 def cross_validate(sample: DataFrame, feature_cols: Sequence[str], params: TreeParams,
                    fold_col: str = "fold", label: str = LABEL, key: str = "ID",
-                   test: DataFrame | None = None, early_stopping: bool = False):
+                   test: DataFrame | None = None, early_stopping: bool = False, parallelism: int = 5):
     """One model per fold, fitted on the other folds.
 
     Returns (out-of-fold predictions ``(key, fold, label, p)``, fold-averaged
@@ -116,15 +116,21 @@ def cross_validate(sample: DataFrame, feature_cols: Sequence[str], params: TreeP
     """
     folds = sorted(r[0] for r in sample.select(fold_col).distinct().collect())
     sample = sample.cache()
-    oof_parts, test_parts, rounds = [], [], []
-    for f in folds:
+
+    def run_fold(f):
         tr = sample.where(F.col(fold_col) != f)
         va = sample.where(F.col(fold_col) == f)
         model, n = fit_trees(tr, feature_cols, params, valid=va if early_stopping else None, label=label)
-        rounds.append(n)
-        oof_parts.append(predict(model, va, [key, fold_col, label]))
-        if test is not None:
-            test_parts.append(predict(model, test, [key]).withColumn("_fold", F.lit(f)))
+        oof_part = predict(model, va, [key, fold_col, label])
+        test_part = predict(model, test, [key]).withColumn("_fold", F.lit(f)) if test is not None else None
+        return n, oof_part, test_part
+
+    # Fold models are independent: fit them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(folds)))) as pool:
+        results = list(pool.map(run_fold, folds))
+    rounds = [r[0] for r in results]
+    oof_parts = [r[1] for r in results]
+    test_parts = [r[2] for r in results if r[2] is not None]
     oof = oof_parts[0]
     for part in oof_parts[1:]:
         oof = oof.unionByName(part)

@@ -15,6 +15,7 @@ number of groups) give each partition its offset; offsets are joined back.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,54 +100,51 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
 
 
 def exact_quantiles(long_df: DataFrame, key_col: str, value_col: str,
-                    probs: Sequence[float] | dict) -> DataFrame:
+                    probs: Sequence[float] | dict, buckets_per_key: int = 1024) -> DataFrame:
     """Linearly interpolated quantiles at position ``q·(n-1)`` per key.
 
     ``long_df`` holds one row per observation: ``(key, value)`` with non-null
     values.  ``probs`` is one list for every key or a dict of lists per key.
     Returns ``(key, n, q_index, q, value)``, ``q_index`` being the position of
-    ``q`` in its list.  The work is a count per distinct value, running
-    totals and a lookup of the needed ranks, so no key's values are gathered
-    into one task.
+    ``q`` in its list.
+
+    Values are counted and given rank intervals ``[start, cum)`` by running
+    totals.  The ranks each quantile needs (floor and ceil of ``q·(n-1)``)
+    form a small table, bucketed by ``rank // B`` with about
+    ``buckets_per_key`` buckets per key; each value interval joins the
+    buckets it spans.  The work is linear in the distinct values plus the
+    needed ranks, and no key's values are gathered into one task.
     """
+    spark = long_df.sparkSession
     counts = long_df.groupBy(key_col, value_col).agg(F.count(F.lit(1)).alias("cnt"))
     cum = running_totals(counts, [key_col], [value_col], ["cnt"])
-    sizes = counts.groupBy(key_col).agg(F.sum("cnt").alias("n"))
-    with_n = cum.join(F.broadcast(sizes), on=key_col)
-    if isinstance(probs, dict):
-        pairs = []
-        for k, qs in probs.items():
-            pairs += [F.lit(k), F.array(*[F.lit(float(q)) for q in qs]).cast("array<double>")]
-        q_arr = F.element_at(F.create_map(*pairs), F.col(key_col))
-    else:
-        q_arr = F.array(*[F.lit(float(q)) for q in probs]).cast("array<double>")
-    with_n = with_n.withColumn("_qs", q_arr).where(F.size("_qs") > 0)
-    # Ranks needed for every quantile: floor and ceil of q·(n-1).
-    targets = F.transform(
-        F.col("_qs"),
-        lambda q, i: F.struct(
-            i.alias("qi"), q.alias("q"),
-            F.floor(q * (F.col("n") - 1)).cast("bigint").alias("lo"),
-            F.ceil(q * (F.col("n") - 1)).cast("bigint").alias("hi"),
-        ),
-    )
-    start = F.col("cum_cnt") - F.col("cnt")
-
-    def covers(r: Column) -> Column:
-        return (r >= start) & (r < F.col("cum_cnt"))
-
-    hits = with_n.select(
-        key_col, value_col, "n", start.alias("start"), F.col("cum_cnt"),
-        F.filter(targets, lambda t: covers(t["lo"]) | covers(t["hi"])).alias("t"),
-    ).where(F.size("t") > 0)
-    exploded = hits.select(key_col, value_col, "n", "start", "cum_cnt", F.explode("t").alias("t"))
-
-    def in_range(r: Column) -> Column:
-        return (r >= F.col("start")) & (r < F.col("cum_cnt"))
-
-    per_q = exploded.groupBy(key_col, "n", F.col("t.qi").alias("q_index"), F.col("t.q").alias("q")).agg(
-        F.max(F.when(in_range(F.col("t.lo")), F.col(value_col))).alias("v_lo"),
-        F.max(F.when(in_range(F.col("t.hi")), F.col(value_col))).alias("v_hi"))
+    sizes = {r[key_col]: int(r["n"]) for r in counts.groupBy(key_col).agg(F.sum("cnt").alias("n")).collect()}
+    per_key = probs if isinstance(probs, dict) else {k: probs for k in sizes}
+    width = {k: max(1, -(-n // buckets_per_key)) for k, n in sizes.items()}
+    target_rows, width_rows = [], []
+    for k, qs in per_key.items():
+        n = sizes.get(k)
+        if not n:
+            continue
+        width_rows.append((k, width[k], n))
+        for i, q in enumerate(qs):
+            pos = float(q) * (n - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            for kind, r in (("lo", lo), ("hi", hi)):
+                target_rows.append((k, i, float(q), kind, r, r // width[k]))
+    key_type = dict(long_df.dtypes)[key_col]
+    targets = spark.createDataFrame(
+        target_rows, f"{key_col} {key_type}, q_index int, q double, kind string, r bigint, bucket bigint")
+    widths = spark.createDataFrame(width_rows, f"{key_col} {key_type}, _w bigint, n bigint")
+    spans = cum.join(F.broadcast(widths), key_col).select(
+        key_col, value_col, "n", (F.col("cum_cnt") - F.col("cnt")).alias("start"), "cum_cnt",
+        F.explode(F.sequence(F.floor((F.col("cum_cnt") - F.col("cnt")) / F.col("_w")).cast("bigint"),
+                             F.floor((F.col("cum_cnt") - 1) / F.col("_w")).cast("bigint"))).alias("bucket"))
+    hits = spans.join(F.broadcast(targets), [key_col, "bucket"]).where(
+        (F.col("r") >= F.col("start")) & (F.col("r") < F.col("cum_cnt")))
+    per_q = hits.groupBy(key_col, "n", "q_index", "q").agg(
+        F.max(F.when(F.col("kind") == "lo", F.col(value_col))).alias("v_lo"),
+        F.max(F.when(F.col("kind") == "hi", F.col(value_col))).alias("v_hi"))
     pos = F.col("q") * (F.col("n") - 1)
     frac = pos - F.floor(pos)
     value = F.when((frac == 0) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo")).otherwise(
