@@ -14,7 +14,11 @@ TREES, SEQUENCE = "trees", "sequence"
 
 
 def predictions(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_predictions").where(F.col("split") == split)
+    """Prediction rows of one split; a null label on OOF rows counts as 0."""
+    rows = read_table(spark, data_dir, "model_predictions").where(F.col("split") == split)
+    if split == "oof":
+        rows = rows.withColumn("clicked", F.coalesce(F.col("clicked"), F.lit(0)).cast("tinyint"))
+    return rows
 
 
 def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

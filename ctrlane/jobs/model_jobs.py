@@ -26,6 +26,11 @@ TREE_ROUNDS = 60
 CV_ROUNDS = 40
 
 
+def cv_params(seed: int = 42, rounds: int = CV_ROUNDS) -> ml.TreeParams:
+    """Settings for fold models: shallow, regularised trees that stay calibrated on small folds."""
+    return ml.TreeParams(max_depth=4, min_instances=5, max_iter=rounds, seed=seed)
+
+
 def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """Side-output folder of a job, keyed by its input folder."""
     tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
@@ -78,7 +83,7 @@ def cross_validate_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folded, names = _cv_sample(spark, data_dir)
     test, _ = feature_table(test_rows(spark, data_dir), with_label=False)
-    oof, test_avg, rounds = ml.cross_validate(folded, names, ml.TreeParams(max_iter=CV_ROUNDS), test=test)
+    oof, test_avg, rounds = ml.cross_validate(folded, names, cv_params(), test=test)
     out = job_dir(spark, "cross_validate_trees", data_dir)
     write_table(oof, f"{out}/oof")
     oof = spark.read.parquet(f"{out}/oof")
@@ -196,7 +201,7 @@ def hash_split_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     names = floats + strings
     tr = feats.where("is_train").drop("is_train")
     va = feats.where(~F.col("is_train")).drop("is_train")
-    model, rounds = ml.fit_trees(tr, names, ml.TreeParams(max_iter=TREE_ROUNDS), valid=va)
+    model, rounds = ml.fit_trees(tr, names, cv_params())
     out = job_dir(spark, "hash_split_train_score", data_dir)
     write_table(binary_metrics(ml.predict(model, va, [LABEL]), [], LABEL, "p"), f"{out}/validation_metrics")
     scored = ml.predict(model, prep(test, False), [ID]).select(ID, F.col("p").alias(LABEL))
@@ -253,7 +258,7 @@ def fit_scoring_model(spark: SparkSession, data_dir: str, path: str) -> None:
     """Fit feature handling and boosted trees on train and save them as one pipeline."""
     feats, names = feature_table(train_rows(spark, data_dir))
     sample = smp.downsample_negatives(feats)
-    model, _ = ml.fit_trees(sample, names, ml.TreeParams(max_iter=CV_ROUNDS))
+    model, _ = ml.fit_trees(sample, names, cv_params())
     model.write().overwrite().save(path)
 
 
@@ -282,7 +287,7 @@ def seed_sweep(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (1,
     runs_path = f"{job_dir(spark, 'seed_sweep', data_dir)}/runs"
     for seed in seeds:
         folded, names = _cv_sample(spark, data_dir, seed_salt=str(seed))
-        oof, _, _ = ml.cross_validate(folded, names, ml.TreeParams(max_iter=CV_ROUNDS // 2, seed=seed))
+        oof, _, _ = ml.cross_validate(folded, names, cv_params(seed=seed, rounds=CV_ROUNDS // 2))
         oof = oof.cache()
         m = binary_metrics(oof, [], LABEL, "p").first()
         t = cal.fit_temperature(oof.select(LABEL, clean_probability("p").alias("p")), [], LABEL, "p").first()
