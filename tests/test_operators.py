@@ -125,3 +125,33 @@ def test_temperature_grid_brute_force(spark):
     best = min(grid, key=lambda t: (round(wll(t), 12), t))
     assert got["temperature"] == pytest.approx(best)
     assert got["wll_raw"] == pytest.approx(wll(1.0))
+
+
+def test_quantile_normal_scores_brute_force(spark):
+    rng = np.random.default_rng(4)
+    vals = np.concatenate([rng.integers(0, 6, 200).astype(float), rng.normal(size=100)])
+    rows = [(float(v),) for v in vals] + [(None,), (float("nan"),), (float("inf"),)]
+    df = spark.createDataFrame(rows, "x double")
+    qn = scaling.QuantileNormalizer(["x"], n_quantiles=64).fit(df)
+    got = [r["x"] for r in qn.transform(df).collect()]
+    finite = np.sort(vals)
+    k = 64
+    qs = np.percentile(finite, np.linspace(0, 100, k))
+    refs = np.linspace(0, 1, k)
+    nd = statistics.NormalDist()
+
+    def expected(x):
+        if x <= qs[0]:
+            p = 0.0
+        elif x >= qs[-1]:
+            p = 1.0
+        else:
+            p = 0.5 * (np.interp(x, qs, refs) - np.interp(-x, -qs[::-1], -refs[::-1]))
+        return nd.inv_cdf(min(max(p, 1e-7), 1 - 1e-7))
+
+    for v, g in zip(vals, got):
+        assert g == pytest.approx(expected(v), abs=1e-7)
+    assert got[-3] is None and got[-2] is None and got[-1] == pytest.approx(nd.inv_cdf(1 - 1e-7), abs=1e-7)
+    order = np.argsort(vals, kind="stable")
+    scores = np.array(got[:len(vals)])
+    assert np.all(np.diff(scores[order]) >= -1e-12)
