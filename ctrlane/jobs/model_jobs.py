@@ -199,9 +199,9 @@ def hash_split_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feats = smp.hash_split(prep(train, True)).cache()
     names = floats + strings
-    tr = feats.where("is_train").drop("is_train")
+    tr = smp.downsample_negatives(feats.where("is_train").drop("is_train"))
     va = feats.where(~F.col("is_train")).drop("is_train")
-    model, rounds = ml.fit_trees(tr, names, cv_params())
+    model, rounds = ml.fit_trees(tr, names, ml.TreeParams(max_depth=3, min_instances=10, max_iter=80))
     out = job_dir(spark, "hash_split_train_score", data_dir)
     write_table(binary_metrics(ml.predict(model, va, [LABEL]), [], LABEL, "p"), f"{out}/validation_metrics")
     scored = ml.predict(model, prep(test, False), [ID]).select(ID, F.col("p").alias(LABEL))

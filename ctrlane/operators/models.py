@@ -241,7 +241,7 @@ def fit_fm(train: DataFrame, bin_cols: Sequence[str], dense_cols: Sequence[str],
                                     dropLast=False))
     stages.append(assemble(onehot + list(dense_cols)))
     stages.append(FMClassifier(featuresCol="features", labelCol=label, factorSize=factor_size,
-                               maxIter=100, stepSize=0.05, seed=seed))
+                               maxIter=50, stepSize=0.01, regParam=0.1, seed=seed))
     data = train.withColumn(label, F.col(label).cast("double")).persist()
     data.count()
     model = Pipeline(stages=stages).fit(data)
@@ -250,7 +250,7 @@ def fit_fm(train: DataFrame, bin_cols: Sequence[str], dense_cols: Sequence[str],
 
 
 def fit_mlp(train: DataFrame, feature_cols: Sequence[str], hidden: Sequence[int] = (256, 128),
-            seed: int = 42, label: str = LABEL, max_iter: int = 60) -> PipelineModel:
+            seed: int = 42, label: str = LABEL, max_iter: int = 30) -> PipelineModel:
     """Standardised features into a two-hidden-layer perceptron."""
     stages = [assemble(feature_cols, "raw"),
               StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
