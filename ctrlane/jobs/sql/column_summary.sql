@@ -4,7 +4,7 @@ w AS (SELECT coalesce(l_feat_1::DOUBLE, 'NaN'::DOUBLE) AS l_feat_1, coalesce(l_f
 l AS (UNPIVOT w ON COLUMNS(*) INTO NAME "column" VALUE v),
 n AS (SELECT count(*) AS rows FROM t)
 SELECT "column", any_value(n.rows)::BIGINT AS rows,
-       count(*) FILTER (WHERE v IS NULL OR isnan(v))::BIGINT AS nulls,
+       count(*) FILTER (WHERE v IS NULL OR (v::VARCHAR ILIKE '%nan%'))::BIGINT AS nulls,
        count(DISTINCT v) FILTER (WHERE isfinite(v))::BIGINT AS "distinct",
        (count(DISTINCT v) FILTER (WHERE isfinite(v)))::DOUBLE / any_value(n.rows) AS distinct_ratio,
        avg(v) FILTER (WHERE isfinite(v)) AS mean,

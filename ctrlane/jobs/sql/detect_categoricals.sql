@@ -4,4 +4,4 @@ l AS (UNPIVOT (SELECT l_feat_1::DOUBLE AS l_feat_1, l_feat_2::DOUBLE AS l_feat_2
 SELECT "column", count(DISTINCT v)::BIGINT AS distinct_count,
        avg(CASE WHEN isfinite(v) AND abs(v - round_even(v, 0)) <= 1e-6 THEN 1.0 ELSE 0.0 END) AS integer_share,
        count(DISTINCT v) <= 5000 AND avg(CASE WHEN isfinite(v) AND abs(v - round_even(v, 0)) <= 1e-6 THEN 1.0 ELSE 0.0 END) >= 0.999 AS is_categorical
-FROM l WHERE NOT isnan(v) GROUP BY "column"
+FROM l WHERE NOT (v::VARCHAR ILIKE '%nan%') GROUP BY "column"
