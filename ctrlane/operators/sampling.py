@@ -8,10 +8,12 @@ partitionings give the same rows.  "Hash order" with salt ``s`` sorts by
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ctrlane.functions.hashing import hash32, unit_hash
+from ctrlane.functions.hashing import TWO_POW_32, hash32, unit_hash
 from ctrlane.operators.impressions import ID, LABEL
 from ctrlane.operators.ordering import global_index, running_totals
 
@@ -85,13 +87,24 @@ def class_counts(df: DataFrame, label: str = LABEL) -> tuple[int, int]:
 def first_in_hash_order(df: DataFrame, n: int, key: str = ID, salt: str = "") -> DataFrame:
     """The first ``n`` rows in hash order with salt ``salt`` (all when fewer).
 
-    The cut-off ``(hash, key)`` is found by a distributed rank, so only the
-    threshold row reaches the driver.
+    Hashes are uniform over 32 bits, so rows with a hash below a cut just
+    above ``n/N·2**32`` (four standard deviations of margin, widened if it
+    falls short) hold the first ``n`` rows.  Only that small superset is
+    ranked, with a distributed row index; the result is exact.
     """
     if n <= 0:
         return df.limit(0)
     keyed = df.select("*", hash32(key, salt).alias("_h"))
-    ranked = global_index(keyed, ["_h", key], name="_r")
+    total = keyed.count()
+    if n >= total:
+        return df
+    cut = min(TWO_POW_32, (n + 4 * math.sqrt(n) + 100) / total * TWO_POW_32)
+    while True:
+        candidates = keyed.where(F.col("_h") < F.lit(cut))
+        if cut >= TWO_POW_32 or candidates.count() >= n:
+            break
+        cut = min(TWO_POW_32, cut * 2)
+    ranked = global_index(candidates, ["_h", key], name="_r")
     return ranked.where(F.col("_r") < F.lit(n)).drop("_h", "_r")
 
 

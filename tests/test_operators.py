@@ -155,3 +155,17 @@ def test_quantile_normal_scores_brute_force(spark):
     order = np.argsort(vals, kind="stable")
     scores = np.array(got[:len(vals)])
     assert np.all(np.diff(scores[order]) >= -1e-12)
+
+
+def test_first_in_hash_order_brute_force(spark):
+    import hashlib
+    keys = [f"row-{i}" for i in range(2000)]
+    df = spark.createDataFrame([(k,) for k in keys], "ID string").repartition(4)
+
+    def h(k):
+        return int(hashlib.md5(("s:" + k).encode()).hexdigest()[:8], 16)
+
+    order = sorted(keys, key=lambda k: (h(k), k))
+    for n in (1, 7, 500, 1999, 2000, 5000):
+        got = {r["ID"] for r in smp.first_in_hash_order(df, n, "ID", "s:").collect()}
+        assert got == set(order[:n])
