@@ -76,7 +76,9 @@ def assert_matches_sql(df, sql: str, data_dir: str, key: list[str], rel: float =
     for k, erow in e.items():
         grow = g[k]
         for c, a, b in zip(cols, grow, erow):
-            if isinstance(a, float) or isinstance(b, float):
+            if isinstance(a, list) and isinstance(b, list):
+                assert len(a) == len(b) and all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-9) for x, y in zip(a, b)), (k, c)
+            elif isinstance(a, float) or isinstance(b, float):
                 if a is None or b is None:
                     assert a is None and b is None, (k, c, a, b)
                 elif math.isnan(a) or math.isnan(b):
