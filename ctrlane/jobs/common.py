@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrlane.operators.impressions import ID, LABEL, distinct_rows, label_col
+from ctrlane.operators.impressions import LABEL, distinct_rows, label_col
 from ctrlane.sources.tables import read_table
 
 
@@ -34,4 +34,3 @@ def with_source(df: DataFrame, source: str) -> DataFrame:
     return df.withColumn("source", F.lit(source))
 
 
-__all__ = ["train_rows", "test_rows", "output_dir", "with_source", "ID", "LABEL"]
