@@ -10,6 +10,7 @@ only when none is configured do we pick a folder under the SQL warehouse.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,15 +49,19 @@ def build_session(
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting it only when unset.
 
-    The cluster's ``spark.checkpoint.dir`` wins.  Without one, a
+    The cluster's ``spark.checkpoint.dir`` wins.  Without one, a local
+    session gets a fresh folder on its machine, and a cluster session a
     ``_checkpoints`` folder under ``spark.sql.warehouse.dir`` (a shared
-    location on a cluster) is used.
+    location on a cluster).
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        # A local session runs on one machine, so a fresh local folder is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="ctrlane-checkpoints-")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         if warehouse.startswith("file:"):
