@@ -54,9 +54,20 @@ def clip(x: Column | str, lo=None, hi=None) -> Column:
     return out
 
 
-def sanitize(x: Column | str, bound: float | None = 1e6) -> Column:
-    """Null, NaN and infinities become 0; others are clipped to +-bound."""
+def sanitize(x: Column | str, bound: float | None = 1e6, mode: str = "zero") -> Column:
+    """Make a numeric column model-safe.
+
+    ``zero``: null, NaN and infinities become 0, the rest is clipped to ±bound.
+    ``inf_to_null``: infinities become null (NaN too); other values unchanged.
+    ``cap``: null and NaN become 0, infinities become ±bound.
+    """
     c = _c(x).cast("double")
+    if mode == "inf_to_null":
+        return F.when(is_finite(c), c)
+    if mode == "cap":
+        inf = F.lit(float("inf"))
+        return (F.when(c.isNull() | F.isnan(c), F.lit(0.0)).when(c == inf, F.lit(bound))
+                .when(c == -inf, F.lit(-bound)).otherwise(c))
     safe = F.when(is_finite(c), c).otherwise(F.lit(0.0))
     return clip(safe, -bound, bound) if bound is not None else safe
 

@@ -1,0 +1,97 @@
+"""Schema-level helpers: column selection, roles, typing defaults, row keys,
+row order for exports and caller-supplied transforms."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ctrlane.functions.hashing import hash32
+from ctrlane.operators.ordering import global_index
+
+
+def expand_columns(patterns: Sequence[str], *schemas: Sequence[str],
+                   exclude: Sequence[str] = ("clicked", "seq")) -> list[str]:
+    """Expand ``prefix*`` patterns over the given column lists; unknown names and
+    excluded columns are dropped; the result is sorted and distinct."""
+    available = set().union(*[set(s) for s in schemas]) if schemas else set()
+    out = set()
+    for p in patterns:
+        if p.endswith("*"):
+            out |= {c for c in available if c.startswith(p[:-1])}
+        elif p in available:
+            out.add(p)
+    return sorted(out - set(exclude))
+
+
+def column_roles(df: DataFrame, plan: dict | None = None) -> dict[str, list[str]]:
+    """Split columns into datetime, categorical, boolean and numeric.
+
+    With a plan (column → role), listed columns take their planned role and
+    unlisted ones are numeric.
+    """
+    roles: dict[str, list[str]] = {"datetime": [], "categorical": [], "boolean": [], "numeric": []}
+    for f in df.schema.fields:
+        if plan is not None:
+            roles[plan.get(f.name, "numeric")].append(f.name)
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+            roles["datetime"].append(f.name)
+        elif isinstance(f.dataType, T.StringType):
+            roles["categorical"].append(f.name)
+        elif isinstance(f.dataType, T.BooleanType):
+            roles["boolean"].append(f.name)
+        else:
+            roles["numeric"].append(f.name)
+    return roles
+
+
+def fill_by_type(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Null floats → 0, integers → -1, booleans → 0 (false), strings stay (code them first)."""
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name in keep:
+            out.append(c)
+        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            out.append(F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+            out.append(F.coalesce(c, F.lit(-1)).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.BooleanType):
+            out.append(F.coalesce(c, F.lit(False)).alias(f.name))
+        else:
+            out.append(c)
+    return df.select(*out)
+
+
+def ensure_id(df: DataFrame, key: str = "ID", order_by: Sequence[str] | None = None) -> DataFrame:
+    """Keep ``key`` as text, or number rows 0, 1, ... in ``order_by`` when it is absent."""
+    if key in df.columns:
+        return df.withColumn(key, F.col(key).cast("string"))
+    if not order_by:
+        raise ValueError("a row key is needed: pass order_by to number the rows")
+    return global_index(df, list(order_by), name=key).withColumn(key, F.col(key).cast("string"))
+
+
+def shuffle_rows(df: DataFrame, key: str = "ID", seed: int = 0) -> DataFrame:
+    """A seeded permutation: rows sorted by a salted hash of the key (for exports that need one)."""
+    return df.orderBy(hash32(key, f"shuffle:{seed}:"), key)
+
+
+def head_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` (a bounded top-k, not a global sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def apply_batch_fn(df: DataFrame, fn: Callable, schema: T.StructType | str | None = None) -> DataFrame:
+    """Apply a caller-supplied preprocessing step.
+
+    A DataFrame function is applied with ``df.transform``; with ``schema``
+    the function takes and returns pandas DataFrames and runs per Arrow batch
+    through ``mapInPandas``.
+    """
+    if schema is None:
+        return df.transform(fn)
+    return df.mapInPandas(lambda batches: (fn(b) for b in batches), schema)
