@@ -169,3 +169,28 @@ def test_first_in_hash_order_brute_force(spark):
     for n in (1, 7, 500, 1999, 2000, 5000):
         got = {r["ID"] for r in smp.first_in_hash_order(df, n, "ID", "s:").collect()}
         assert got == set(order[:n])
+
+
+def test_platt_fit_is_likelihood_optimum(spark):
+    from ctrlane.operators.calibration import platt_fit
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        p = min(max(rng.random(), 1e-6), 1 - 1e-6)
+        y = 1 if rng.random() < p ** 1.5 else 0
+        rows.append(("m", i % 4, y, p))
+    df = spark.createDataFrame(rows, "model string, fold int, clicked int, p double")
+    for balanced in (False, True):
+        fits = {r["fold"]: r for r in platt_fit(df, "model", "fold", balanced=balanced).collect()}
+        for f, r in fits.items():
+            train = [(y, p) for _, fold, y, p in rows if fold != f]
+            n1 = sum(y for y, _ in train)
+            n0 = len(train) - n1
+            ga = gb = 0.0
+            for y, p in train:
+                x = math.log(p / (1 - p))
+                q = 1 / (1 + math.exp(-(r["a"] * x + r["b"])))
+                w = (0.5 / n1 if y == 1 else 0.5 / n0) if balanced else 1.0
+                ga += w * (y - q) * x
+                gb += w * (y - q)
+            assert abs(ga) < 1e-6 and abs(gb) < 1e-6 and r["rows"] == len(train)
