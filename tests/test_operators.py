@@ -194,3 +194,28 @@ def test_platt_fit_is_likelihood_optimum(spark):
                 ga += w * (y - q) * x
                 gb += w * (y - q)
             assert abs(ga) < 1e-6 and abs(gb) < 1e-6 and r["rows"] == len(train)
+
+
+def test_isotonic_matches_brute_force_pav(spark):
+    from ctrlane.operators.calibration import isotonic_fit
+    rng = random.Random(12)
+    rows = [("m", f"id{i}", rng.randint(0, 1), round(rng.random(), 1)) for i in range(200)]
+    df = spark.createDataFrame(rows, "model string, ID string, clicked int, p double")
+    got = {r["ID"]: r["p_calibrated"] for r in isotonic_fit(df, "model", "clicked", "p", "ID").collect()}
+    # Pool equal scores, then pool adjacent violators (weighted means).
+    by_p = {}
+    for _, _, y, p in rows:
+        s, n = by_p.get(p, (0.0, 0))
+        by_p[p] = (s + y, n + 1)
+    blocks = []
+    for p in sorted(by_p):
+        s, n = by_p[p]
+        blocks.append([s, n, [p]])
+        while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] > blocks[-1][0] / blocks[-1][1]:
+            s2, n2, ps2 = blocks.pop()
+            blocks[-1][0] += s2
+            blocks[-1][1] += n2
+            blocks[-1][2] += ps2
+    fitted = {p: s / n for s, n, ps in blocks for p in ps}
+    for _, i, _, p in rows:
+        assert got[i] == pytest.approx(fitted[p])
