@@ -250,7 +250,7 @@ def sequence_mlp_model(spark: SparkSession, data_dir: str) -> DataFrame:
     split = smp.hash_split(data).cache()
     tr = smp.downsample_negatives(split.where("is_train").drop("is_train"))
     va = split.where(~F.col("is_train")).drop("is_train")
-    model = ml.fit_mlp(tr, feats)
+    model, _ = ml.fit_mlp_early_stopped(tr.cache(), feats)
     return ml.predict(model, va, [ID, LABEL])
 
 

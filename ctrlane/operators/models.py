@@ -264,3 +264,21 @@ def fit_mlp(train: DataFrame, feature_cols: Sequence[str], hidden: Sequence[int]
     model = Pipeline(stages=stages).fit(data)
     data.unpersist()
     return model
+
+
+def fit_mlp_early_stopped(train: DataFrame, feature_cols: Sequence[str], hidden: Sequence[int] = (256, 128),
+                          seed: int = 42, label: str = LABEL, key: str = "ID",
+                          candidates: Sequence[int] = (10, 20, 40)) -> tuple[PipelineModel, int]:
+    """Pick the iteration count on an inner hash split of the training rows
+    (least log loss), then refit on all training rows.  Returns (model, iterations)."""
+    from ctrlane.operators.sampling import hash_split
+    inner = hash_split(train, 0.8, key=key, salt="inner:").cache()
+    fit_part = inner.where("is_train").drop("is_train")
+    check = inner.where(~F.col("is_train")).drop("is_train")
+    losses = []
+    for it in candidates:
+        model = fit_mlp(fit_part, feature_cols, hidden, seed, label, max_iter=it)
+        row = binary_metrics(predict(model, check, [label]), [], label, "p", with_ranking=False).first()
+        losses.append((row["logloss"], it))
+    best = min(losses)[1]
+    return fit_mlp(train, feature_cols, hidden, seed, label, max_iter=best), best
