@@ -72,9 +72,14 @@ def sanitize(x: Column | str, bound: float | None = 1e6, mode: str = "zero") ->
     return clip(safe, -bound, bound) if bound is not None else safe
 
 
+#: A decimal number; the cast alone would also take hexadecimal ones and type suffixes ("5f").
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_number(x: Column | str) -> Column:
     """Text read as a decimal number after trimming; blank or bad text is null."""
-    return F.trim(_c(x).cast("string")).try_cast("double")
+    text = F.trim(_c(x).cast("string"))
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def shifted_log1p(x: Column | str, col_min: Column | float | None) -> Column:

@@ -25,6 +25,8 @@ from pyspark import cloudpickle
 # only NumPy and PyArrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: As in ``numeric``, which this module can't import.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TOKEN = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -46,7 +48,7 @@ def parse_tokens(seq: Column | str, delim: str = ",") -> Column:
 def parse_series(seq: Column | str, delim: str = ",", empty_as_zero: bool = True) -> Column:
     """Finite decimal numbers in order; a null or empty result becomes ``[0.0]``."""
     pieces = F.split(F.coalesce(_c(seq), F.lit("")), delim)
-    nums = F.transform(pieces, lambda t: F.trim(t).try_cast("double"))
+    nums = F.transform(pieces, lambda t: F.when(F.trim(t).rlike(DECIMAL), F.trim(t).try_cast("double")))
     finite = F.filter(nums, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
     if not empty_as_zero:
         return finite

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Side-output folder of a job, keyed by its input folder."""
+    tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return os.path.join(output_dir(spark, name), tag)
+
+
 def with_source(df: DataFrame, source: str) -> DataFrame:
     return df.withColumn("source", F.lit(source))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrlane.functions.hashing import hash32
-from ctrlane.jobs.common import output_dir, test_rows, train_rows
+from ctrlane.jobs.common import job_dir, test_rows, train_rows
 from ctrlane.operators import encoding as enc
 from ctrlane.operators.impressions import CATEGORY_COLUMNS, CATEGORY_COLUMNS_WITH_CODE, ID, LABEL
 from ctrlane.operators.sampling import index_folds
@@ -30,7 +30,7 @@ def oof_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     level totals) is saved for encoding new rows.
     """
     train, encoder = fit_oof_encoder(spark, data_dir)
-    state_dir = output_dir(spark, "target_encoding_state")
+    state_dir = job_dir(spark, "target_encoding_state", data_dir)
     write_table(encoder.state(), f"{state_dir}/levels")
     write_table(encoder.rare_levels(), f"{state_dir}/rare_levels")
     out = encoder.transform_oof(train)
@@ -41,7 +41,7 @@ def target_encoding_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted target-encoding state: pooled level totals and a prior row, saved as a table."""
     train = train_rows(spark, data_dir).select(ID, LABEL, *CATEGORY_COLUMNS).withColumn("fold", F.lit(0))
     encoder = enc.TargetEncoding(CATEGORY_COLUMNS, m=TE_M, rare=TE_RARE).fit(train)
-    state_dir = output_dir(spark, "target_encoding_state")
+    state_dir = job_dir(spark, "target_encoding_state", data_dir)
     write_table(encoder.state(), f"{state_dir}/levels")
     write_table(encoder.rare_levels(), f"{state_dir}/rare_levels")
     return spark.read.parquet(f"{state_dir}/levels")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ctrlane.functions import sequences as sq
 from ctrlane.functions.numeric import clean_probability, logit, sanitize, sigmoid
-from ctrlane.jobs.common import output_dir, test_rows, train_rows
+from ctrlane.jobs.common import job_dir, test_rows, train_rows
 from ctrlane.operators import calibration as cal
 from ctrlane.operators import models as ml
 from ctrlane.operators import sampling as smp
@@ -31,12 +29,6 @@ def cv_params(seed: int = 42, rounds: int = CV_ROUNDS) -> ml.TreeParams:
     return ml.TreeParams(max_depth=4, min_instances=5, max_iter=rounds, seed=seed)
 
 
-def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Side-output folder of a job, keyed by its input folder."""
-    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return os.path.join(output_dir(spark, name), tag)
-
-
 def feature_table(df: DataFrame, with_label: bool = True) -> tuple[DataFrame, list[str]]:
     """``ID[, clicked]`` plus sanitised float columns and numeric category codes."""
     floats = float_columns(df)
@@ -92,6 +84,25 @@ def cross_validate_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return oof.select(ID, F.col("fold").cast("int"), F.col(LABEL).cast("tinyint"), "p")
 
 
+def time_fold_cross_validation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Predict each of ``k`` blocks of time by a model trained only on earlier impressions.
+
+    Rows before the first block are never predicted. Writes metrics per fold and pooled.
+    """
+    feats, names = feature_table(train_rows(spark, data_dir))
+    feats = feats.persist()
+    folds = smp.time_folds(train_rows(spark, data_dir, label=False).select(ID, "event_time"), k).persist()
+    out = job_dir(spark, "time_fold_cross_validation", data_dir)
+    for fold in range(1, k + 1):
+        rows = feats.join(folds.where(F.col("fold") == fold), ID)
+        model, _ = ml.fit_trees(rows.where("role = 'train'"), names, cv_params())
+        held = ml.predict(model, rows.where("role = 'valid'"), [ID, "fold", LABEL])
+        held.write.mode("append" if fold > 1 else "overwrite").parquet(f"{out}/oof")
+    oof = spark.read.parquet(f"{out}/oof").select(ID, F.col("fold").cast("int").alias("fold"), F.col(LABEL).cast("tinyint").alias(LABEL), "p")
+    write_table(ml.fold_metrics(oof), f"{out}/fold_metrics")
+    return oof
+
+
 def _tuning_sample(spark: SparkSession, data_dir: str, pool: str):
     feats, names = feature_table(train_rows(spark, data_dir))
     pools = smp.tuning_pools(feats.select(ID, LABEL)).where(F.col("pool") == pool).drop("pool", LABEL)
@@ -156,7 +167,7 @@ def tuned_trees_submission(spark: SparkSession, data_dir: str, trials: int = 40)
                                   pooled["score"], t)],
                                 "run_id string, version string, seed int, ap double, wll double, "
                                 "score double, temperature double")
-    append_run_metrics(spark, run, f"{output_dir(spark, 'run_metrics')}/runs")
+    append_run_metrics(spark, run, f"{job_dir(spark, 'run_metrics', data_dir)}/runs")
     return spark.read.option("header", True).csv(f"{out}/submission").select(
         ID, F.col(LABEL).cast("double").alias(LABEL))
 
@@ -287,7 +298,7 @@ def seed_sweep(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (1,
     runs_path = f"{job_dir(spark, 'seed_sweep', data_dir)}/runs"
     for seed in seeds:
         folded, names = _cv_sample(spark, data_dir, seed_salt=str(seed))
-        oof, _, _ = ml.cross_validate(folded, names, cv_params(seed=seed, rounds=CV_ROUNDS // 2))
+        oof, _, _ = ml.cross_validate(folded, names, cv_params(seed=seed))
         oof = oof.cache()
         m = binary_metrics(oof, [], LABEL, "p").first()
         t = cal.fit_temperature(oof.select(LABEL, clean_probability("p").alias("p")), [], LABEL, "p").first()
@@ -297,7 +308,7 @@ def seed_sweep(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (1,
                                     "score double, temperature double")
         append_run_metrics(spark, run, runs_path)
     from pyspark.sql import Window
-    table = spark.read.parquet(runs_path)
+    table = spark.read.schema(run.schema).parquet(runs_path).select(*run.columns)
     return table.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("score"), "seed")).cast("int"))
 
 

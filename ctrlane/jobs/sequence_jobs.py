@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrlane.functions import sequences as sq
-from ctrlane.jobs.common import output_dir, train_rows
+from ctrlane.jobs.common import job_dir, train_rows
 from ctrlane.operators import history
 from ctrlane.operators.impressions import ID, SEQ
 from ctrlane.sources.tables import write_table
@@ -111,7 +111,7 @@ def sequence_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     histogram, token frequency, digit distribution and position tables.
     """
     parsed = parsed_histories(spark, data_dir).persist()
-    out = output_dir(spark, "sequence_profile")
+    out = job_dir(spark, "sequence_profile", data_dir)
     top = history.top_tokens(parsed, 100)
     total = top.agg(F.sum("occurrences").alias("_t"))
     freq = top.crossJoin(total).select("rank", "token", F.col("occurrences").alias("count"),

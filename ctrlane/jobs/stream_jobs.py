@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrlane.jobs.cleaning_jobs import _typed_plan
-from ctrlane.jobs.common import train_rows
-from ctrlane.jobs.model_jobs import job_dir
+from ctrlane.jobs.common import job_dir, train_rows
 from ctrlane.operators import models as ml
 from ctrlane.operators import sampling as smp
 from ctrlane.operators.impressions import ID, LABEL
 from ctrlane.plans.cleaning import apply_typed
-from ctrlane.sources.tables import read_table, stage_exists, write_table
+from ctrlane.sources.tables import read_table, stage_exists, table_path, write_table
 from ctrlane.streaming.scoring import score_stream, typed_feature_columns
 
 
@@ -38,15 +35,14 @@ def score_test_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     scored by the frozen model and appended to a checkpointed Parquet sink."""
     base = job_dir(spark, "score_test_stream", data_dir)
     state = f"{base}/state"
-    if not stage_exists(spark, f"{state}/category_maps") or not os.path.exists(f"{state}/model"):
+    if not stage_exists(spark, f"{state}/category_maps") or not stage_exists(spark, f"{state}/model/metadata"):
         fit_frozen_state(spark, data_dir, state)
     plan_rows = spark.read.parquet(f"{state}/typed_plan").withColumn("_row", F.monotonically_increasing_id())
     plan = [r.asDict() for r in sorted(plan_rows.collect(), key=lambda r: r["_row"])]
     maps = spark.read.parquet(f"{state}/category_maps")
     model = PipelineModel.load(f"{state}/model")
     schema = read_table(spark, data_dir, "test_impressions").schema
-    out = score_stream(spark, data_dir, schema, lambda df: apply_typed(df, plan, maps), model,
-                       sink_dir=f"{base}/sink", checkpoint_dir=f"{base}/checkpoint",
-                       glob="test_impressions.parquet")
+    out = score_stream(spark, table_path(data_dir, "test_impressions"), schema, lambda df: apply_typed(df, plan, maps), model,
+                       sink_dir=f"{base}/sink", checkpoint_dir=f"{base}/checkpoint")
     return out.select(ID, F.col("clicked").cast("double"))
 

@@ -14,9 +14,11 @@ import statistics
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (FMClassifier, GBTClassifier,
+from pyspark.ml.classification import (FMClassifier, GBTClassificationModel, GBTClassifier,
                                        MultilayerPerceptronClassifier)
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,6 +29,8 @@ from ctrlane.functions.numeric import parse_number, sanitize
 from ctrlane.operators.metrics import binary_metrics
 
 LABEL = "clicked"
+#: Rows that a task of an iterative fit has at least, where there are so many.
+ROWS_PER_TASK = 20_000
 
 
 def numeric_features(df: DataFrame, float_cols: Sequence[str], code_cols: Sequence[str] = ()) -> list[Column]:
@@ -50,21 +54,17 @@ class TreeParams:
     min_instances: int = 1        # min_child_weight
     min_info_gain: float = 0.0    # gamma
     max_iter: int = 60
-    validation_tol: float = 0.0
+    patience: int = 20
     seed: int = 42
     extra: dict = field(default_factory=dict)
 
-    def estimator(self, features: str = "features", label: str = LABEL, weight: str | None = "w",
-                  validation: str | None = None) -> GBTClassifier:
+    def estimator(self, features: str = "features", label: str = LABEL, weight: str | None = "w") -> GBTClassifier:
         kw = dict(featuresCol=features, labelCol=label, maxDepth=self.max_depth, stepSize=self.step_size,
                   subsamplingRate=self.subsampling_rate, featureSubsetStrategy=self.feature_subset,
                   minInstancesPerNode=self.min_instances, minInfoGain=self.min_info_gain,
                   maxIter=self.max_iter, seed=self.seed, maxBins=64)
         if weight:
             kw["weightCol"] = weight
-        if validation:
-            kw["validationIndicatorCol"] = validation
-            kw["validationTol"] = self.validation_tol
         return GBTClassifier(**kw)
 
 
@@ -76,30 +76,56 @@ def assemble(cols: Sequence[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error")
 
 
+def best_round(losses: Sequence[float], patience: int = 20, min_gain: float = 0.0) -> int:
+    """Number of rounds with the lowest validation loss, looking no further than ``patience``
+    rounds past the last one that gained more than ``min_gain``."""
+    best, at = float("inf"), 0
+    for i, loss in enumerate(losses, 1):
+        if loss < best - min_gain:
+            best, at = loss, i
+        elif i - at >= patience:
+            break
+    return max(at, 1)
+
+
+def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The boosted model after its first ``n`` rounds."""
+    jvm, gateway, full = SparkContext._active_spark_context._jvm, SparkContext._active_spark_context._gateway, model._java_obj
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(jvm.double, n)
+    for i in range(n):
+        trees[i], weights[i] = full.trees()[i], full.treeWeights()[i]
+    short = GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        full.uid(), trees, weights, full.numFeatures(), full.numClasses()))
+    short._resetUid(model.uid)
+    return model._copyValues(short)
+
+
 def fit_trees(train: DataFrame, feature_cols: Sequence[str], params: TreeParams,
               valid: DataFrame | None = None, label: str = LABEL):
     """Fit assembler + GBT with positive weight ``neg/pos`` of ``train``.
 
-    With ``valid``, MLlib keeps the trees up to the best validation loss
-    before a run without improvement (early stopping).  Returns the fitted
-    ``PipelineModel`` and the number of trees kept.
+    With ``valid``, all rounds are fitted and the model keeps those up to the best validation
+    loss (see :func:`best_round`), so one bad round doesn't end the training. Returns the
+    fitted ``PipelineModel`` and the number of trees kept.
     """
     counts = train.groupBy(label).count().collect()
     pos = sum(r["count"] for r in counts if r[label] == 1)
     neg = sum(r["count"] for r in counts if r[label] != 1)
-    pos_weight = neg / max(1, pos)
-    data = train.withColumn("w", class_weight_col(label, pos_weight))
-    vcol = None
+    vectors = assemble(feature_cols)
+
+    def ready(df: DataFrame) -> DataFrame:
+        weighted = df.withColumn("w", class_weight_col(label, neg / max(1, pos))).withColumn(label, F.col(label).cast("double"))
+        return vectors.transform(weighted).select("features", label, "w")
+
+    # Boosting runs a job per tree level, so tasks with few rows would only add scheduling.
+    data = ready(train).coalesce(max(1, (pos + neg) // ROWS_PER_TASK)).persist()
+    trees = params.estimator(label=label).fit(data)
     if valid is not None:
-        vcol = "_is_valid"
-        data = data.withColumn(vcol, F.lit(False)).unionByName(
-            valid.withColumn("w", class_weight_col(label, pos_weight)).withColumn(vcol, F.lit(True)))
-    data = data.withColumn(label, F.col(label).cast("double")).persist()
-    data.count()
-    pipe = Pipeline(stages=[assemble(feature_cols), params.estimator(label=label, validation=vcol)])
-    model = pipe.fit(data)
+        losses = trees.evaluateEachIteration(ready(valid))
+        trees = first_trees(trees, best_round(losses, params.patience))
     data.unpersist()
-    return model, len(model.stages[-1].trees)
+    return PipelineModel([vectors, trees]), trees.getNumTrees
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -150,10 +176,6 @@ def fold_metrics(oof: DataFrame, fold_col: str = "fold", label: str = LABEL) ->
     return binary_metrics(both, ["fold"], label, "p")
 
 
-def pooled_score(oof: DataFrame, label: str = LABEL) -> float:
-    return binary_metrics(oof, [], label, "p").first()["score"]
-
-
 SEARCH_SPACE = {
     "max_depth": [3, 4, 5, 6, 7, 8],
     "step_size": (0.02, 0.3),
@@ -174,7 +196,7 @@ def sample_params(rng: random.Random, base: TreeParams) -> TreeParams:
 
 
 def tune(sample: DataFrame, feature_cols: Sequence[str], trials: int = 40, base: TreeParams | None = None,
-         seed: int = 42, fold_col: str = "fold", label: str = LABEL, parallelism: int = 4):
+         seed: int = 42, fold_col: str = "fold", label: str = LABEL, parallelism: int | None = None):
     """Seeded random search scored by mean composite score over the folds.
 
     Every trial runs its first two folds (trials in parallel threads, each
@@ -188,23 +210,35 @@ def tune(sample: DataFrame, feature_cols: Sequence[str], trials: int = 40, base:
     rng = random.Random(seed)
     candidates = [sample_params(rng, base) for _ in range(trials)]
     folds = sorted(r[0] for r in sample.select(fold_col).distinct().collect())
-    sample = sample.cache()
-
-    def fold_score(p: TreeParams, f) -> float:
-        tr, va = sample.where(F.col(fold_col) != f), sample.where(F.col(fold_col) == f)
-        model, _ = fit_trees(tr, feature_cols, p, label=label)
-        return pooled_score(predict(model, va, [label]), label)
+    parallelism = parallelism or max(4, sample.sparkSession.sparkContext.defaultParallelism)
+    sample = sample.select(fold_col, label, *feature_cols)
+    sample = sample.coalesce(max(1, sample.count() // ROWS_PER_TASK)).persist()
 
-    def run(i: int, fold_list) -> tuple[int, list, str | None]:
+    def fit(i: int, fold_list) -> tuple[int, list[DataFrame], str | None]:
+        """Predictions of trial ``i`` for each fold; they are computed later, all trials together."""
         try:
-            return i, [fold_score(candidates[i], f) for f in fold_list], None
+            parts = []
+            for f in fold_list:
+                model, _ = fit_trees(sample.where(F.col(fold_col) != f), feature_cols, candidates[i], label=label)
+                held = predict(model, sample.where(F.col(fold_col) == f), [label])
+                parts.append(held.select(F.lit(i).alias("trial"), F.lit(f).alias("part"), label, "p"))
+            return i, parts, None
         except Exception as exc:
             return i, [], f"{type(exc).__name__}: {str(exc)[:200]}"
 
+    def run_wave(pool: ThreadPoolExecutor, trial_list, fold_list) -> list[tuple[int, list[float], str | None]]:
+        fitted = list(pool.map(lambda i: fit(i, fold_list), trial_list))
+        parts = [p for _, ps, _ in fitted for p in ps]
+        scores: dict = {}
+        if parts:
+            for r in binary_metrics(reduce(DataFrame.unionByName, parts), ["trial", "part"], label, "p").collect():
+                scores.setdefault(r["trial"], []).append(r["score"])
+        return [(i, scores.get(i, []), error) for i, _, error in fitted]
+
     scores: dict = {i: [] for i in range(trials)}
     errors: dict = {}
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for i, got, err in pool.map(lambda i: run(i, folds[:2]), range(trials)):
+        for i, got, err in run_wave(pool, range(trials), folds[:2]):
             scores[i], errors[i] = got, err
         pruned = {}
         for i in range(trials):
@@ -212,7 +246,7 @@ def tune(sample: DataFrame, feature_cols: Sequence[str], trials: int = 40, base:
             mine = sum(scores[i]) / len(scores[i]) if scores[i] else None
             pruned[i] = (mine is not None and len(earlier) >= 3 and mine < statistics.median(earlier))
         rest = [i for i in range(trials) if not pruned[i] and not errors[i] and len(folds) > 2]
-        for i, got, err in pool.map(lambda i: run(i, folds[2:]), rest):
+        for i, got, err in run_wave(pool, rest, folds[2:]):
             scores[i] = scores[i] + got
             errors[i] = err
     rows = []
@@ -224,11 +258,13 @@ def tune(sample: DataFrame, feature_cols: Sequence[str], trials: int = 40, base:
                      "folds_run": len(sc), "score": (sum(sc) / len(sc)) if sc else None,
                      "pruned": pruned[i], "error": errors[i]})
     complete = [r for r in rows if r["score"] is not None and not r["pruned"] and r["error"] is None]
-    best = max(complete, key=lambda r: (r["score"], -r["trial"])) if complete else None
+    sample.unpersist()
+    if not complete:
+        raise RuntimeError(f"no trial ended well; the first error: {next(filter(None, errors.values()), None)}")
+    best = max(complete, key=lambda r: (r["score"], -r["trial"]))
     for r in rows:
-        r["is_best"] = best is not None and r["trial"] == best["trial"]
-    best_params = candidates[best["trial"]] if best else base
-    return rows, best_params
+        r["is_best"] = r["trial"] == best["trial"]
+    return rows, candidates[best["trial"]]
 
 
 def fit_fm(train: DataFrame, bin_cols: Sequence[str], dense_cols: Sequence[str], factor_size: int = 8,

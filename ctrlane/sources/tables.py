@@ -112,20 +112,13 @@ def append_run_metrics(spark: SparkSession, metrics: DataFrame, path: str,
                        key: str = "run_id") -> DataFrame:
     """Add one row per run to the run table at ``path``, idempotent per ``key``.
 
-    Earlier rows of other runs stay as they were; a row with the same key is
-    replaced.  The table is rewritten through a staging folder so a failure
-    never leaves it half written.  Returns the table after the write.
+    Each run has a partition of its own, and a write replaces only the partitions of its
+    runs. A write that stops half-way therefore leaves all other runs as they were.
+    Returns the table after the write.
     """
-    staging = path.rstrip("/") + "._staging"
-    if _exists(spark, path):
-        old = spark.read.parquet(path)
-        kept = old.join(metrics.select(key), on=key, how="left_anti")
-        merged = kept.unionByName(metrics.select(*old.columns))
-    else:
-        merged = metrics
-    merged.coalesce(1).write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    (metrics.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key).parquet(path))
+    return spark.read.schema(metrics.schema).parquet(path).select(*metrics.columns)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -135,23 +128,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
 def stage_exists(spark: SparkSession, path: str) -> bool:
     """True when a finished Parquet stage (with ``_SUCCESS``) is at ``path``."""
     return _exists(spark, path)
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Reuse a finished stage at ``path`` or write ``df`` there first."""
-    spark = df.sparkSession
-    if not _exists(spark, path):
-        write_table(df, path)
-    return spark.read.parquet(path)
-
-
-def literal_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    """A small DataFrame of fitted state (grids, parameters)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def lit_or_null(value, dtype: str):
-    return F.lit(value).cast(dtype) if value is not None else F.lit(None).cast(dtype)

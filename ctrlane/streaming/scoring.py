@@ -10,12 +10,15 @@ twice.  Nothing is refitted on stream rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ctrlane.operators.models import positive_probability
+from ctrlane.sources.tables import is_folder
 
 
 def typed_feature_columns(typed: DataFrame, key: str = "ID") -> list[str]:
@@ -30,15 +33,17 @@ def score_frame(typed: DataFrame, model: PipelineModel, key: str = "ID", out: st
     return model.transform(ready).select(key, positive_probability(out))
 
 
-def score_stream(spark: SparkSession, source_dir: str, schema: T.StructType, clean, model: PipelineModel,
-                 sink_dir: str, checkpoint_dir: str, glob: str = "*.parquet", files_per_batch: int = 1,
+def score_stream(spark: SparkSession, source: str, schema: T.StructType, clean, model: PipelineModel,
+                 sink_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
                  key: str = "ID") -> DataFrame:
     """Run the stream until the files present now are processed; return the sink contents.
 
-    ``clean`` maps a (streaming) DataFrame of raw rows to typed rows.
+    ``source`` is a Parquet file or a folder of parts. ``clean`` maps a (streaming) DataFrame
+    of raw rows to typed rows.
     """
+    folder, glob = (source, "*.parquet") if is_folder(spark, source) else os.path.split(source)
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+              .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
     scored = score_frame(clean(stream), model, key)
     query = (scored.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)
