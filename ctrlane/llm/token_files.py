@@ -117,5 +117,6 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     documents = stored.mapInArrow(decode, f"shard int, doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint"
                                           + ", ids binary" * with_ids)
-    return documents.join(shards, "shard").select(
+    # One row per task of the writing job: small at any size, and a shuffle would decode in vain.
+    return documents.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
