@@ -3,13 +3,11 @@
 Order-dependent operators (global row numbers, running totals) pin a
 range-partitioned, sorted copy of their input with ``DataFrame.checkpoint``
 so that partition ids and positions stay fixed if a task is re-run.  The
-checkpoint folder is the one the cluster names in ``spark.checkpoint.dir``;
-only when none is configured do we pick a folder under the SQL warehouse.
+checkpoint folder is the one the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +48,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting it only when unset.
 
     The cluster's ``spark.checkpoint.dir`` wins.  Without one, a local
-    session gets a fresh folder on its machine, and a cluster session a
-    ``_checkpoints`` folder under ``spark.sql.warehouse.dir`` (a shared
-    location on a cluster).
+    session gets a fresh folder on its machine; a cluster session raises an
+    error, as no folder is known to be shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -63,10 +60,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         # A local session runs on one machine, so a fresh local folder is shared by all tasks.
         configured = tempfile.mkdtemp(prefix="ctrlane-checkpoints-")
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        if warehouse.startswith("file:"):
-            warehouse = warehouse[len("file:"):]
-        configured = os.path.join(warehouse, "_checkpoints")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
