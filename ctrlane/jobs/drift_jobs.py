@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrlane.functions.numeric import nan_to_null
 from ctrlane.functions.sequences import parse_tokens
 from ctrlane.jobs.common import test_rows, train_rows
-from ctrlane.operators.impressions import CATEGORY_COLUMNS, SEQ
+from ctrlane.operators.impressions import CATEGORY_COLUMNS, SEQ, float_columns
+from ctrlane.operators.ordering import running_totals
 
 CODE_COLUMN = "l_feat_14"
 
@@ -57,3 +59,22 @@ def category_level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.join(F.broadcast(index), "column").select(
         "column", "level", "train_rows", "test_rows", (F.col("train_rows") / F.nullif(F.col("n"), F.lit(0))).alias("train_share"),
         (F.col("test_rows") / F.nullif(F.col("m"), F.lit(0))).alias("test_share"), status.alias("status"), "psi")
+
+
+def numeric_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per float column the missing shares in train and test and their Kolmogorov-Smirnov distance.
+
+    The distance compares all present values, infinities included; it is null where a table has none.
+    """
+    train, test = train_rows(spark, data_dir, label=False), test_rows(spark, data_dir)
+    cols = float_columns(train)
+    train, test = (df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols]) for df in (train, test))
+    n, m = (df.agg(F.count(F.lit(1)).alias("all"), *[F.count(c).alias(c) for c in cols]).first() for df in (train, test))
+    sizes = spark.createDataFrame(
+        [(c, *[(side["all"] - side[c]) / side["all"] if side["all"] else None for side in (n, m)], n[c], m[c]) for c in cols],
+        "column string, train_missing double, test_missing double, n bigint, m bigint")
+    counts = compare_counts(*[df.unpivot([], cols, "column", "value").where("value is not null") for df in (train, test)], ["column", "value"])
+    below = running_totals(counts, ["column"], ["value"], ["train_rows", "test_rows"]).join(F.broadcast(sizes), "column")
+    gap = F.abs(F.col("cum_train_rows") / F.nullif("n", F.lit(0)) - F.col("cum_test_rows") / F.nullif("m", F.lit(0)))
+    return sizes.join(below.groupBy("column").agg(F.max(gap).alias("ks")), "column", "left").select(
+        "column", "train_missing", "test_missing", "ks")

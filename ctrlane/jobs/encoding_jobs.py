@@ -9,6 +9,7 @@ from ctrlane.functions.hashing import hash32
 from ctrlane.jobs.common import job_dir, test_rows, train_rows
 from ctrlane.operators import encoding as enc
 from ctrlane.operators.impressions import CATEGORY_COLUMNS, CATEGORY_COLUMNS_WITH_CODE, ID, LABEL
+from ctrlane.operators.ordering import running_totals
 from ctrlane.operators.sampling import index_folds
 from ctrlane.sources.tables import write_table
 
@@ -37,22 +38,46 @@ def oof_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(ID, "fold", *[c + "_te" for c in CATEGORY_COLUMNS])
 
 
+def oof_encoding_reliability(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Observed click rate against the out-of-fold encoding, in bins of the encoding per column.
+
+    Bins hold about equally many rows; equal encodings share one, so some may be missing.
+    """
+    train, encoder = fit_oof_encoder(spark, data_dir)
+    coded = encoder.transform_oof(train).select(LABEL, *[F.round(c + "_te", 9).alias(c) for c in CATEGORY_COLUMNS])
+    counts = coded.unpivot([LABEL], CATEGORY_COLUMNS, "column", "te").groupBy("column", "te").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(LABEL).alias("clicks"))
+    smaller = F.col("cum_rows") - F.col("rows")
+    binned = running_totals(counts, ["column"], ["te"], ["rows"]).withColumn(
+        "bin", (F.floor(bins * smaller / max(1, train.count())) + 1).cast("int"))
+    total = binned.groupBy("column", "bin").agg(
+        F.sum("rows").alias("rows"), F.sum("clicks").alias("clicks"), F.min("te").alias("te_min"), F.max("te").alias("te_max"),
+        (F.sum(F.col("te") * F.col("rows")) / F.sum("rows")).alias("te_mean"))
+    return total.withColumn("click_rate", F.col("clicks") / F.col("rows"))
+
+
 def target_encoding_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted target-encoding state: pooled level totals and a prior row, saved as a table."""
+    state_dir = job_dir(spark, "target_encoding_state", data_dir)
+    save_encoder_state(spark, data_dir, state_dir)
+    return spark.read.parquet(f"{state_dir}/levels")
+
+
+def save_encoder_state(spark: SparkSession, data_dir: str, state_dir: str) -> None:
+    """Fit target encodings on all training rows and save what encoding new rows needs."""
     train = train_rows(spark, data_dir).select(ID, LABEL, *CATEGORY_COLUMNS).withColumn("fold", F.lit(0))
     encoder = enc.TargetEncoding(CATEGORY_COLUMNS, m=TE_M, rare=TE_RARE).fit(train)
-    state_dir = job_dir(spark, "target_encoding_state", data_dir)
     write_table(encoder.state(), f"{state_dir}/levels")
     write_table(encoder.rare_levels(), f"{state_dir}/rare_levels")
-    return spark.read.parquet(f"{state_dir}/levels")
 
 
 def target_encode_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows encoded with full-training level totals; unseen levels at the prior."""
-    train = train_rows(spark, data_dir).select(ID, LABEL, *CATEGORY_COLUMNS).withColumn("fold", F.lit(0))
-    encoder = enc.TargetEncoding(CATEGORY_COLUMNS, m=TE_M, rare=TE_RARE).fit(train)
+    """Test rows encoded from saved full-training level totals; unseen levels at the prior."""
+    state_dir = job_dir(spark, "target_encode_test", data_dir)
+    save_encoder_state(spark, data_dir, state_dir)
+    levels, rare = (spark.read.parquet(f"{state_dir}/{name}") for name in ("levels", "rare_levels"))
     test = test_rows(spark, data_dir).select(ID, *CATEGORY_COLUMNS)
-    return encoder.transform(test).select(ID, *[c + "_te" for c in CATEGORY_COLUMNS])
+    return enc.apply_level_state(test, levels, rare, CATEGORY_COLUMNS, TE_M).select(ID, *[c + "_te" for c in CATEGORY_COLUMNS])
 
 
 def kfold_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrlane.functions.numeric import clean_probability
+from ctrlane.functions.numeric import clean_probability, nan_to_null, sigmoid
+from ctrlane.jobs.common import job_dir
 from ctrlane.operators import calibration as cal
 from ctrlane.operators.metrics import binary_metrics
-from ctrlane.sources.tables import read_table
+from ctrlane.sources.tables import read_table, write_csv, write_table
 
 TREES, SEQUENCE = "trees", "sequence"
 
@@ -151,3 +152,35 @@ def robust_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(w, scores[w], rho, fallback)],
                                  "w double, score double, rho double, fallback boolean")
 
+
+def fold_calibrated_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test probabilities calibrated by each fold's own map, averaged over folds, one per template ID.
+
+    A fold whose out-of-fold rows have one class keeps its probabilities. IDs without a usable
+    prediction get null. Saves the maps and the submission file.
+    """
+    out = job_dir(spark, "fold_calibrated_submission", data_dir)
+    held, new = (predictions(spark, data_dir, split).where((F.col("model") == TREES) & F.col("fold").isNotNull()) for split in ("oof", "test"))
+    write_table(cal.probability_map_fit(held.withColumn("p", clean_probability("p")), "fold"), f"{out}/maps")
+    p = clean_probability("p")
+    mapped = F.coalesce(sigmoid(F.col("a") * p + F.col("b")), p)
+    usable = new.where(nan_to_null(F.col("p")).isNotNull()).join(F.broadcast(spark.read.parquet(f"{out}/maps")), "fold", "left")
+    mean = usable.groupBy("ID").agg(F.avg(mapped).alias("clicked"))
+    write_csv(read_table(spark, data_dir, "submission_template").select("ID").join(mean, "ID", "left"), f"{out}/submission")
+    return spark.read.schema("ID string, clicked double").option("header", True).csv(f"{out}/submission")
+
+
+def fold_stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model's metrics spread over the folds of a seed, and over seeds.
+
+    ``fold_std`` is the mean over seeds of the deviation within a seed, ``seed_std`` the
+    deviation of the seeds' means. Missing values are left out.
+    """
+    names = ["ap", "wll", "score"]
+    runs = read_table(spark, data_dir, "run_metrics").select("model", "seed", *[nan_to_null(F.col(c).cast("double")).alias(c) for c in names])
+    seeds = runs.unpivot(["model", "seed"], names, "metric", "value").groupBy("model", "metric", "seed").agg(
+        F.count("value").alias("n"), F.sum("value").alias("total"), F.avg("value").alias("mean"), F.min("value").alias("min"),
+        F.max("value").alias("max"), F.stddev_samp("value").alias("spread"))
+    return seeds.groupBy("model", "metric").agg(
+        F.count("mean").alias("seeds"), F.sum("n").alias("n"), (F.sum("total") / F.nullif(F.sum("n"), F.lit(0))).alias("mean"),
+        F.min("min").alias("min"), F.max("max").alias("max"), F.avg("spread").alias("fold_std"), F.stddev_samp("mean").alias("seed_std"))

@@ -60,6 +60,22 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.predict(model, va, [ID, LABEL])
 
 
+def boosting_round_curve(spark: SparkSession, data_dir: str, max_rounds: int = TREE_ROUNDS) -> DataFrame:
+    """Validation metrics of the boosted trees round by round, up to the fourth round in a row without a gain.
+
+    ``selected`` marks the last round that gained; the model is saved cut to that round.
+    """
+    tr, va, names = _split_sets(spark, data_dir)
+    model, _ = ml.fit_trees(smp.downsample_negatives(tr), names, ml.TreeParams(max_iter=max_rounds))
+    curve = ml.scores_by_round(model, va)
+    gained = ml.follow_rounds([r["score"] for r in curve])
+    best = max((i for i, g in enumerate(gained, 1) if g), default=max_rounds)
+    short = PipelineModel([model.stages[0], ml.first_trees(model.stages[1], min(best, model.stages[1].getNumTrees))])
+    short.write().overwrite().save(f"{job_dir(spark, 'boosting_round_curve', data_dir)}/model")
+    return spark.createDataFrame([(r["round"], r["ap"], r["wll"], r["score"], g, r["round"] == best) for r, g in zip(curve, gained)],
+                                 "round int, ap double, wll double, score double, improved boolean, selected boolean")
+
+
 def _cv_sample(spark: SparkSession, data_dir: str, seed_salt: str = ""):
     feats, names = feature_table(train_rows(spark, data_dir))
     sample = smp.downsample_negatives(feats, salt="neg:" + seed_salt)

@@ -1,4 +1,4 @@
-"""Streaming job: score test impressions file by file with a frozen model."""
+"""Streaming jobs: enrich and score test impressions file by file with frozen state."""
 
 from __future__ import annotations
 
@@ -6,14 +6,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrlane.functions import sequences as sq
 from ctrlane.jobs.cleaning_jobs import _typed_plan
 from ctrlane.jobs.common import job_dir, train_rows
+from ctrlane.jobs.encoding_jobs import TE_M, save_encoder_state
+from ctrlane.jobs.sequence_jobs import top_token_vocabulary
+from ctrlane.operators import encoding as enc
 from ctrlane.operators import models as ml
 from ctrlane.operators import sampling as smp
-from ctrlane.operators.impressions import ID, LABEL
+from ctrlane.operators.impressions import CATEGORY_COLUMNS, ID, LABEL, SEQ
 from ctrlane.plans.cleaning import apply_typed
 from ctrlane.sources.tables import read_table, stage_exists, table_path, write_table
-from ctrlane.streaming.scoring import score_stream, typed_feature_columns
+from ctrlane.streaming.scoring import append_stream, score_stream, typed_feature_columns
 
 
 def fit_frozen_state(spark: SparkSession, data_dir: str, state_dir: str) -> None:
@@ -46,3 +50,26 @@ def score_test_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                        sink_dir=f"{base}/sink", checkpoint_dir=f"{base}/checkpoint")
     return out.select(ID, F.col("clicked").cast("double"))
 
+
+def enrich_arriving_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test impressions read as a file stream and enriched from state saved once from training.
+
+    Adds target encodings, token statistics, the shares of the 50 most frequent training tokens
+    and a 128-bucket hashed bag. Later runs use the saved state and never read training rows.
+    """
+    base = job_dir(spark, "enrich_arriving_impressions", data_dir)
+    state = f"{base}/state"
+    if not stage_exists(spark, f"{state}/vocabulary"):
+        save_encoder_state(spark, data_dir, state)
+        write_table(top_token_vocabulary(spark, data_dir), f"{state}/vocabulary")
+    levels, rare = (spark.read.parquet(f"{state}/{name}") for name in ("levels", "rare_levels"))
+    vocabulary = [r.token for r in spark.read.parquet(f"{state}/vocabulary").orderBy("rank").collect()]
+    ratios, bag, encoded = sq.vocab_ratios(vocabulary), sq.hashed_bag(128), [c + "_te" for c in CATEGORY_COLUMNS]
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        tokens = enc.apply_level_state(rows, levels, rare, CATEGORY_COLUMNS, TE_M).select(ID, *encoded, sq.parse_tokens(SEQ).alias("tokens"))
+        return tokens.select(ID, *encoded, sq.token_features("tokens").alias("f"), ratios("tokens").alias("ratios"),
+                             bag("tokens").alias("h")).select(ID, *encoded, "f.*", "ratios", "h")
+
+    return append_stream(spark, table_path(data_dir, "test_impressions"), read_table(spark, data_dir, "test_impressions").schema,
+                         enrich, f"{base}/sink", f"{base}/checkpoint")

@@ -20,10 +20,3 @@ def lookup(df: DataFrame, table: DataFrame, on: list[str] | Column, how: str = "
            row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left-join fitted state onto ``df``; broadcast when small enough."""
     return df.join(maybe_broadcast(table, row_limit), on=on, how=how)
-
-
-def complete_domain(counts: DataFrame, domain: DataFrame, on: list[str],
-                    fill: dict) -> DataFrame:
-    """Add rows for keys of ``domain`` absent from ``counts``, filled by ``fill``."""
-    out = domain.join(counts, on=on, how="left")
-    return out.fillna(fill)

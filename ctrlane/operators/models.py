@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ctrlane.functions.numeric import parse_number, sanitize
 from ctrlane.operators.metrics import binary_metrics
+from ctrlane.session import pin
 
 LABEL = "clicked"
 #: Rows that a task of an iterative fit has at least, where there are so many.
@@ -128,6 +129,44 @@ def fit_trees(train: DataFrame, feature_cols: Sequence[str], params: TreeParams,
     return PipelineModel([vectors, trees]), trees.getNumTrees
 
 
+def follow_rounds(scores: Sequence[float], patience: int = 3, min_gain: float = 1e-4) -> list[bool]:
+    """For each round whether it gained more than ``min_gain`` on the last that did.
+
+    Ends with the round that is one more than ``patience`` without a gain in a row.
+    """
+    gained, best, since = [], None, 0
+    for score in scores:
+        gained.append(best is None or score - best > min_gain)
+        best, since = (score, 0) if gained[-1] else (best, since + 1)
+        if since > patience:
+            break
+    return gained
+
+
+def scores_by_round(model: PipelineModel, valid: DataFrame, patience: int = 3, min_gain: float = 1e-4,
+                    block: int = 10, label: str = LABEL) -> list[dict]:
+    """``ap``, ``wll`` and ``score`` on ``valid`` of the model's first 1, 2, ... trees.
+
+    Each tree is applied once. Rounds are scored in blocks until :func:`follow_rounds` stops.
+    """
+    vectors, boosted = model.stages
+    rows, trees = vectors.transform(valid).select(label, "features"), boosted.trees
+    for i, tree in enumerate(trees):
+        rows = tree.setPredictionCol(f"_t{i}").transform(rows)
+    steps = F.array(*[F.col(f"_t{i}") * w for i, w in enumerate(boosted.treeWeights)])
+    rows, found = rows.select(label, steps.alias("steps")).persist(), []
+    for done in range(0, len(trees), block):
+        margins = F.transform(F.sequence(F.lit(done + 1), F.lit(min(done + block, len(trees)))), lambda r: F.struct(
+            r.alias("round"), F.aggregate(F.slice("steps", 1, r), F.lit(0.0), lambda a, x: a + x).alias("margin")))
+        scored = rows.select(label, F.explode(margins).alias("m")).select(
+            label, "m.round", (1 - 1 / (1 + F.exp(2 * F.col("m.margin")))).alias("p"))
+        found += sorted((r.asDict() for r in binary_metrics(scored, ["round"], label, "p").collect()), key=lambda r: r["round"])
+        if len(follow_rounds([r["score"] for r in found], patience, min_gain)) < len(found):
+            break
+    rows.unpersist()
+    return found
+
+
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     return model.transform(df).select(*keep, positive_probability())
 
@@ -141,7 +180,7 @@ def cross_validate(sample: DataFrame, feature_cols: Sequence[str], params: TreeP
     test predictions ``(key, p)`` or None, list of tree counts).
     """
     folds = sorted(r[0] for r in sample.select(fold_col).distinct().collect())
-    sample = sample.cache()
+    sample = pin(sample)
 
     def run_fold(f):
         tr = sample.where(F.col(fold_col) != f)
@@ -211,7 +250,8 @@ def tune(sample: DataFrame, feature_cols: Sequence[str], trials: int = 40, base:
     candidates = [sample_params(rng, base) for _ in range(trials)]
     folds = sorted(r[0] for r in sample.select(fold_col).distinct().collect())
     parallelism = parallelism or max(4, sample.sparkSession.sparkContext.defaultParallelism)
-    sample = sample.select(fold_col, label, *feature_cols)
+    # Every job of every fit ships its rows' lineage, so that is cut first.
+    sample = pin(sample.select(fold_col, label, *feature_cols))
     sample = sample.coalesce(max(1, sample.count() // ROWS_PER_TASK)).persist()
 
     def fit(i: int, fold_list) -> tuple[int, list[DataFrame], str | None]:

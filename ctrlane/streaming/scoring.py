@@ -11,6 +11,7 @@ twice.  Nothing is refitted on stream rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +37,21 @@ def score_frame(typed: DataFrame, model: PipelineModel, key: str = "ID", out: st
 def score_stream(spark: SparkSession, source: str, schema: T.StructType, clean, model: PipelineModel,
                  sink_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
                  key: str = "ID") -> DataFrame:
+    """Score a file stream; ``clean`` maps a (streaming) DataFrame of raw rows to typed rows."""
+    return append_stream(spark, source, schema, lambda rows: score_frame(clean(rows), model, key),
+                         sink_dir, checkpoint_dir, files_per_batch)
+
+
+def append_stream(spark: SparkSession, source: str, schema: T.StructType, transform: Callable[[DataFrame], DataFrame],
+                  sink_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Run the stream until the files present now are processed; return the sink contents.
 
-    ``source`` is a Parquet file or a folder of parts. ``clean`` maps a (streaming) DataFrame
-    of raw rows to typed rows.
+    ``source`` is a Parquet file or a folder of parts.
     """
     folder, glob = (source, "*.parquet") if is_folder(spark, source) else os.path.split(source)
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", glob)
               .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
-    scored = score_frame(clean(stream), model, key)
+    scored = transform(stream)
     query = (scored.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start(sink_dir))
