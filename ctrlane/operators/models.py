@@ -107,17 +107,18 @@ def fit_trees(train: DataFrame, feature_cols: Sequence[str], params: TreeParams,
     """Fit assembler + GBT with positive weight ``neg/pos`` of ``train``.
 
     With ``valid``, all rounds are fitted and the model keeps those up to the best validation
-    loss (see :func:`best_round`), so one bad round doesn't end the training. Returns the
-    fitted ``PipelineModel`` and the number of trees kept.
+    loss (see :func:`best_round`), so one bad round doesn't end the training. Rows that have
+    a ``features`` vector are taken as they are, by the model too. Returns the fitted
+    ``PipelineModel`` and the number of trees kept.
     """
     counts = train.groupBy(label).count().collect()
     pos = sum(r["count"] for r in counts if r[label] == 1)
     neg = sum(r["count"] for r in counts if r[label] != 1)
-    vectors = assemble(feature_cols)
+    vectors = PipelineModel([] if "features" in train.columns else [assemble(feature_cols)])
 
     def ready(df: DataFrame) -> DataFrame:
-        weighted = df.withColumn("w", class_weight_col(label, neg / max(1, pos))).withColumn(label, F.col(label).cast("double"))
-        return vectors.transform(weighted).select("features", label, "w")
+        weight = class_weight_col(label, neg / max(1, pos)).alias("w")
+        return vectors.transform(df).select("features", F.col(label).cast("double").alias(label), weight)
 
     # Boosting runs a job per tree level, so tasks with few rows would only add scheduling.
     data = ready(train).coalesce(max(1, (pos + neg) // ROWS_PER_TASK)).persist()
@@ -126,7 +127,7 @@ def fit_trees(train: DataFrame, feature_cols: Sequence[str], params: TreeParams,
         losses = trees.evaluateEachIteration(ready(valid))
         trees = first_trees(trees, best_round(losses, params.patience))
     data.unpersist()
-    return PipelineModel([vectors, trees]), trees.getNumTrees
+    return PipelineModel([*vectors.stages, trees]), trees.getNumTrees
 
 
 def follow_rounds(scores: Sequence[float], patience: int = 3, min_gain: float = 1e-4) -> list[bool]:
@@ -180,7 +181,10 @@ def cross_validate(sample: DataFrame, feature_cols: Sequence[str], params: TreeP
     test predictions ``(key, p)`` or None, list of tree counts).
     """
     folds = sorted(r[0] for r in sample.select(fold_col).distinct().collect())
-    sample = pin(sample)
+    # Every job of every fit ships its rows' lineage, so vectors are made and pinned once.
+    vectors = assemble(feature_cols)
+    sample = pin(vectors.transform(sample).select(key, fold_col, label, "features")).persist()
+    test = vectors.transform(test).select(key, "features") if test is not None else None
 
     def run_fold(f):
         tr = sample.where(F.col(fold_col) != f)
@@ -250,8 +254,7 @@ def tune(sample: DataFrame, feature_cols: Sequence[str], trials: int = 40, base:
     candidates = [sample_params(rng, base) for _ in range(trials)]
     folds = sorted(r[0] for r in sample.select(fold_col).distinct().collect())
     parallelism = parallelism or max(4, sample.sparkSession.sparkContext.defaultParallelism)
-    # Every job of every fit ships its rows' lineage, so that is cut first.
-    sample = pin(sample.select(fold_col, label, *feature_cols))
+    sample = pin(assemble(feature_cols).transform(sample).select(fold_col, label, "features"))
     sample = sample.coalesce(max(1, sample.count() // ROWS_PER_TASK)).persist()
 
     def fit(i: int, fold_list) -> tuple[int, list[DataFrame], str | None]:

@@ -9,7 +9,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 build_session = __import__("ctrlane.session", fromlist=["build_session"]).build_session
 
 TABLES = ["train_impressions", "test_impressions", "submission_template", "model_predictions",
-          "cleaning_plan", "column_recommendations", "typed_plan", "category_maps"]
+          "cleaning_plan", "column_recommendations", "typed_plan", "category_maps", "run_metrics"]
 
 
 def data_root() -> str:
