@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrlane.llm import (chat_format, decontamination, language_id, packing, quality_rules, secret_scan, simhash, token_files,
-                         tokens, warc_fixity)
+from ctrlane.llm import (chat_format, decontamination, language_id, mixing, packing, quality_rules, secret_scan, simhash,
+                         source_divergence, token_files, tokens, warc_fixity)
 from ctrlane.session import ensure_checkpoint_dir
 from ctrlane.sources.tables import read_table
 
@@ -99,3 +99,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_differences(records: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a web archive and its replica differ."""
     return warc_fixity.audit_replicas(warc_fixity.record_hashes(records), warc_fixity.record_hashes(replica))
+
+
+def source_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their terms, and which terms set a source apart."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents, with weights 5, 2 and 1 in turn over the sources in name order, those without a source last."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    names = sorted((r.source for r in docs.select("source").distinct().collect()), key=lambda s: (s is None, s))
+    mixed = mixing.mix_sources(docs, {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)})
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
