@@ -12,10 +12,15 @@ from ctrlane.operators.impressions import LABEL, distinct_rows, label_col
 from ctrlane.sources.tables import read_table
 
 
+def labelled_rows(impressions: DataFrame) -> DataFrame:
+    """One row per ID, label as tinyint with null as 0."""
+    return distinct_rows(impressions).withColumn(LABEL, label_col())
+
+
 def train_rows(spark: SparkSession, data_dir: str, label: bool = True) -> DataFrame:
     """Training impressions, one row per ID, label as tinyint with null as 0."""
-    df = distinct_rows(read_table(spark, data_dir, "train_impressions"))
-    return df.withColumn(LABEL, label_col()) if label else df
+    rows = read_table(spark, data_dir, "train_impressions")
+    return labelled_rows(rows) if label else distinct_rows(rows)
 
 
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +40,3 @@ def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """Side-output folder of a job, keyed by its input folder."""
     tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:10]
     return os.path.join(output_dir(spark, name), tag)
-
-
-def with_source(df: DataFrame, source: str) -> DataFrame:
-    return df.withColumn("source", F.lit(source))
-
-

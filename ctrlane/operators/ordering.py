@@ -15,7 +15,6 @@ number of groups) give each partition its offset; offsets are joined back.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,23 +119,16 @@ def exact_quantiles(long_df: DataFrame, key_col: str, value_col: str,
     cum = running_totals(counts, [key_col], [value_col], ["cnt"])
     sizes = {r[key_col]: int(r["n"]) for r in counts.groupBy(key_col).agg(F.sum("cnt").alias("n")).collect()}
     per_key = probs if isinstance(probs, dict) else {k: probs for k in sizes}
-    width = {k: max(1, -(-n // buckets_per_key)) for k, n in sizes.items()}
-    target_rows, width_rows = [], []
-    for k, qs in per_key.items():
-        n = sizes.get(k)
-        if not n:
-            continue
-        width_rows.append((k, width[k], n))
-        for i, q in enumerate(qs):
-            pos = float(q) * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            for kind, r in (("lo", lo), ("hi", hi)):
-                target_rows.append((k, i, float(q), kind, r, r // width[k]))
     key_type = dict(long_df.dtypes)[key_col]
-    targets = spark.createDataFrame(
-        target_rows, f"{key_col} {key_type}, q_index int, q double, kind string, r bigint, bucket bigint")
-    widths = spark.createDataFrame(width_rows, f"{key_col} {key_type}, _w bigint, n bigint")
-    spans = cum.join(F.broadcast(widths), key_col).select(
+    widths = spark.createDataFrame(
+        [(k, max(1, -(-n // buckets_per_key)), n, [float(q) for q in per_key.get(k, ())]) for k, n in sizes.items()],
+        f"{key_col} {key_type}, _w bigint, n bigint, _qs array<double>")
+    pos = F.col("q") * (F.col("n") - 1)
+    ranks = F.array(F.struct(F.lit("lo").alias("kind"), F.floor(pos).alias("r")), F.struct(F.lit("hi").alias("kind"), F.ceil(pos).alias("r")))
+    targets = widths.select(key_col, "_w", "n", F.posexplode("_qs").alias("q_index", "q")).select(
+        key_col, "q_index", "q", "_w", F.explode(ranks).alias("at")).select(
+        key_col, "q_index", "q", "at.*", F.floor(F.col("at.r") / F.col("_w")).alias("bucket"))
+    spans = cum.join(F.broadcast(widths.drop("_qs")), key_col).select(
         key_col, value_col, "n", (F.col("cum_cnt") - F.col("cnt")).alias("start"), "cum_cnt",
         F.explode(F.sequence(F.floor((F.col("cum_cnt") - F.col("cnt")) / F.col("_w")).cast("bigint"),
                              F.floor((F.col("cum_cnt") - 1) / F.col("_w")).cast("bigint"))).alias("bucket"))

@@ -8,6 +8,7 @@ atomically per Spark's ``overwrite`` mode and never merge with old output.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,19 +40,21 @@ def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = Non
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read by extension: Parquet (.parquet, .pq) or CSV with header (.csv, .txt).
+    """Read a table as people hand it over: Parquet (.parquet, .pq) or comma-separated text with a header (.csv, .txt).
 
-    CSV values stay text (no schema inference) and a byte-order mark on the
-    first header is removed.
+    Text is UTF-8, with or without a byte order mark. Values stay text; quoted ones may hold
+    commas, line breaks and doubled quotes, and keep their spaces. An empty value is null. As
+    values may span lines, a file is read by one task: hand over large tables in many files or
+    as Parquet. Any other extension raises an error.
     """
-    lower = path.lower().rstrip("/")
-    if lower.endswith(PARQUET_SUFFIXES):
+    kind = path.lower().rstrip("/")
+    if kind.endswith(PARQUET_SUFFIXES):
         return scan_parquet(spark, path)
-    if lower.endswith(CSV_SUFFIXES):
-        df = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
-        renamed = [c.lstrip("﻿").strip() for c in df.columns]
-        return df.toDF(*renamed)
-    raise ValueError(f"unsupported table format: {path}")
+    if not kind.endswith(CSV_SUFFIXES):
+        raise ValueError(f"unsupported table format: {path}")
+    rows = spark.read.options(header=True, multiLine=True, quote='"', escape='"', encoding="UTF-8",
+                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    return rows.toDF(*[c.removeprefix("\ufeff").strip('"') for c in rows.columns])
 
 
 def describe_table(df: DataFrame) -> DataFrame:
@@ -121,19 +124,23 @@ def append_run_metrics(spark: SparkSession, metrics: DataFrame, path: str,
     return spark.read.schema(metrics.schema).parquet(path).select(*metrics.columns)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+def open_path(spark: SparkSession, path: str):
+    """Hadoop's file system that holds ``path``, and the path as it names it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, in whatever store it lies."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
-
-
-def stage_exists(spark: SparkSession, path: str) -> bool:
-    """True when a finished Parquet stage (with ``_SUCCESS``) is at ``path``."""
-    return _exists(spark, path)
+    files, found = open_path(spark, path)
+    return files.getFileStatus(found).isDirectory()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that is either whole or absent. An existing file is an error."""
+    files, draft = open_path(spark, f"{path}.{uuid.uuid4().hex}")
+    out = files.create(draft)
+    out.write(text.encode())
+    out.close()
+    if not files.rename(draft, open_path(spark, path)[1]):
+        raise OSError(f"could not write {path}")

@@ -53,7 +53,13 @@ def test_early_stopped_trees_keep_the_best_rounds(spark):
     assert [r.p for r in ml.predict(again, valid, []).collect()] == [r.p for r in ml.predict(model, valid, []).collect()]
 
 
-def test_stream_reads_every_part_once_and_resumes(spark, planted):
+def test_stream_reads_every_part_once_and_resumes(spark, planted, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(stream_jobs, "complete_version", stop)
+        stream_jobs.score_test_stream(spark, planted)
     ids = sorted(r.ID for r in read_table(spark, planted, "test_impressions").select("ID").collect())
     first = sorted(map(tuple, stream_jobs.score_test_stream(spark, planted).collect()))
     assert [i for i, _ in first] == ids
