@@ -46,11 +46,11 @@ def float_columns(df: DataFrame, exclude: tuple[str, ...] = (LABEL,)) -> list[st
 def level_col(name: str, numeric: bool = False) -> Column:
     """A category level as text; null (and NaN for numbers) becomes ``__NA__``.
 
-    Numeric codes are keyed by value, printed in Spark's shortest form.
+    Numeric codes are keyed by value, printed in Spark's shortest form; -0.0 is 0.0.
     """
     c = F.col(name)
     if numeric:
-        return F.when(c.isNull() | F.isnan(c), F.lit(NA_LEVEL)).otherwise(c.cast("double").cast("string"))
+        return F.when(c.isNull() | F.isnan(c), F.lit(NA_LEVEL)).otherwise((c.cast("double") + F.lit(0.0)).cast("string"))
     return F.coalesce(c.cast("string"), F.lit(NA_LEVEL))
 
 

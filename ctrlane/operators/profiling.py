@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ctrlane.functions.numeric import is_finite
 from ctrlane.operators.ordering import adjacent_differences, exact_quantiles, running_totals
@@ -193,16 +194,50 @@ def approx_distinct(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> Da
                                  "column string, approx_distinct bigint")
 
 
+def frequent_values(df: DataFrame, cols: Sequence[str], k: int, tracked: int = 10_000) -> DataFrame:
+    """``(column, value, count)``: exact counts that include each column's ``k`` most frequent values.
+
+    Columns must be of one type; null is a value. One pass keeps a sketch of at most ``tracked``
+    values per column in each task. It is exact if a column has no more values. Otherwise it
+    bounds the counts, and only values that can still be among the first ``k`` are counted in a
+    second pass, so rare values are never shuffled. Columns without such a gap, like nearly
+    unique numbers, are counted in full.
+    """
+    spark, names = df.sparkSession, {f"_{i}": c for i, c in enumerate(cols)}
+    wide = df.select(*[F.col(f"`{c}`").alias(n) for n, c in names.items()])
+    found = wide.agg(F.count("*").alias("rows"), *[F.expr(f"approx_top_k({n}, {tracked}, {tracked})").alias(n) for n in names]).first()
+    # No count is too low, and none is too high by more than this (the sketch's guarantee).
+    error = 3.5 * found["rows"] / tracked
+    sure, candidates, full = [], [], []
+    for n in names:
+        items = sorted(((r["count"], r["item"]) for r in found[n] or ()), key=lambda i: -i[0])
+        least = items[k - 1][0] - error if len(items) >= k else 0
+        if sum(count for count, _ in items) == found["rows"]:
+            sure += [(n, value, count) for count, value in items]
+        elif least > 2 * error and (len(items) < tracked or least > items[-1][0]):
+            candidates += [(n, value) for count, value in items if count >= least]
+        else:
+            full.append(n)
+    kind = wide.dtypes[0][1]
+    counts = spark.createDataFrame(sure, f"column string, value {kind}, count bigint")
+    if candidates:
+        few = spark.createDataFrame(candidates, f"of string, item {kind}")
+        long = wide.unpivot([], sorted({n for n, _ in candidates}), "column", "value")
+        kept = long.join(F.broadcast(few), (F.col("column") == F.col("of")) & F.col("value").eqNullSafe(F.col("item")))
+        counts = counts.unionByName(kept.groupBy("column", "value").count())
+    if full:
+        counts = counts.unionByName(wide.unpivot([], full, "column", "value").groupBy("column", "value").count())
+    table = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return counts.select(table[F.col("column")].alias("column"), "value", "count")
+
+
 def top_values(df: DataFrame, cols: Sequence[str], k: int = 20) -> DataFrame:
-    """The k most frequent values of each column as text, nulls included.
+    """The k most frequent values of each column as text, nulls included; -0.0 counts as 0.0.
 
-    Ties go to the smaller text, null last.  The per-column top-k window is
-    limited map-side (``WindowGroupLimit``), so only k rows per column and
-    partition are shuffled.
+    Ties go to the smaller text, null last.
     """
-    wide = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    long = wide.unpivot([], list(cols), "column", "value")
-    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+    numbers = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    wide = df.select(*[(F.col(c) + F.lit(0.0).cast(df.schema[c].dataType) if c in numbers else F.col(c)).cast("string").alias(c) for c in cols])
     w = Window.partitionBy("column").orderBy(F.desc("count"), F.col("value").cast("binary").asc_nulls_last())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = frequent_values(wide, cols, k).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("column", F.col("rank").cast("int"), "value", F.col("count").cast("long"))
