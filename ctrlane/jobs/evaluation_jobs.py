@@ -124,10 +124,8 @@ def search_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     n = pairs.count()
     if n == 0:
         return spark.createDataFrame([(0.0, None, 0)], "w double, score double, rows bigint")
-    weights = [round(i * 0.025, 10) for i in range(41)]
-    scores = cal.blend_grid_scores(pairs, weights).select("w", "score").collect()
-    best = min(((-r["score"], r["w"]) for r in scores))
-    return spark.createDataFrame([(best[1], -best[0], n)], "w double, score double, rows bigint")
+    weight, score = cal.best_blend(pairs, [round(i * 0.025, 10) for i in range(41)])
+    return spark.createDataFrame([(weight, score, n)], "w double, score double, rows bigint")
 
 
 def robust_blend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,18 +136,14 @@ def robust_blend(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([(0.0, None, 0.0, False)], "w double, score double, rho double, fallback boolean")
     _, rho = cal.spearman(pairs, "p1", "p2")
     rho = rho if rho is not None else 0.0
-    weights = [round(0.1 + i * 0.025, 10) for i in range(33)]
-    scores = {r["w"]: r["score"] for r in
-              cal.blend_grid_scores(pairs, weights + [0.0, 1.0]).select("w", "score").collect()}
-    s1, s2 = scores[1.0], scores[0.0]
-    w0 = 1.0 if s1 > s2 else 0.0
+    single = {r["w"]: r["score"] for r in cal.blend_grid_scores(pairs, [0.0, 1.0]).select("w", "score").collect()}
+    w0 = 1.0 if single[1.0] > single[0.0] else 0.0
     lam = 5.0 * max(0.0, 1.0 - rho) / max(1.0, n ** 0.5)
-    best = min(((-(scores[w] - lam * (w - w0) ** 2), w) for w in weights))
-    w = best[1]
-    fallback = scores[w] < max(s1, s2) - 1e-6
+    w, score = cal.best_blend(pairs, [round(0.1 + i * 0.025, 10) for i in range(33)], lambda w: lam * (w - w0) ** 2)
+    fallback = score < single[w0] - 1e-6
     if fallback:
-        w = w0
-    return spark.createDataFrame([(w, scores[w], rho, fallback)],
+        w, score = w0, single[w0]
+    return spark.createDataFrame([(w, score, rho, fallback)],
                                  "w double, score double, rho double, fallback boolean")
 
 
