@@ -149,6 +149,20 @@ def tune_trees(spark: SparkSession, data_dir: str, trials: int = 40) -> DataFram
     return _trials_frame(spark, rows)
 
 
+def tune_until_deadline(spark: SparkSession, data_dir: str, seconds: float | None = 30, trials: int = 40) -> DataFrame:
+    """Random search of tree settings on the tuning pool until a deadline, three stratified folds per trial.
+
+    Returns the trials started so far and saves the best settings with their score.
+    """
+    pool, names = _tuning_sample(spark, data_dir, "tune")
+    rows, best = ml.tune_until(smp.stratified_folds(pool, k=3, salt="tune:"), names, seconds, trials)
+    score = next(r["score"] for r in rows if r["best"])
+    _save_json(spark, {"params": asdict(best), "score": score}, f"{job_dir(spark, 'tune_until_deadline', data_dir)}/best_params")
+    return spark.createDataFrame(
+        [(r["trial"], r["started_s"], r["ended_s"], r["state"], r["score"], json.dumps(asdict(r["params"]), sort_keys=True), r["best"]) for r in rows],
+        "trial int, started_s double, ended_s double, state string, score double, settings string, best boolean")
+
+
 def _save_json(spark: SparkSession, obj: dict, path: str) -> None:
     spark.createDataFrame([(json.dumps(obj, sort_keys=True),)], "json string").coalesce(1).write.mode(
         "overwrite").text(path)

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import random
 import statistics
+import threading
+import time
+import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -122,11 +125,13 @@ def fit_trees(train: DataFrame, feature_cols: Sequence[str], params: TreeParams,
 
     # Boosting runs a job per tree level, so tasks with few rows would only add scheduling.
     data = ready(train).coalesce(max(1, (pos + neg) // ROWS_PER_TASK)).persist()
-    trees = params.estimator(label=label).fit(data)
-    if valid is not None:
-        losses = trees.evaluateEachIteration(ready(valid))
-        trees = first_trees(trees, best_round(losses, params.patience))
-    data.unpersist()
+    try:
+        trees = params.estimator(label=label).fit(data)
+        if valid is not None:
+            losses = trees.evaluateEachIteration(ready(valid))
+            trees = first_trees(trees, best_round(losses, params.patience))
+    finally:
+        data.unpersist()
     return PipelineModel([*vectors.stages, trees]), trees.getNumTrees
 
 
@@ -310,6 +315,81 @@ def tune(sample: DataFrame, feature_cols: Sequence[str], trials: int = 40, base:
     return rows, candidates[best["trial"]]
 
 
+def tune_until(sample: DataFrame, feature_cols: Sequence[str], seconds: float | None = None, trials: int = 40,
+               base: TreeParams | None = None, seed: int = 42, fold_col: str = "fold", label: str = LABEL,
+               parallelism: int = 3) -> tuple[list[dict], TreeParams]:
+    """Random search of tree settings that ends ``seconds`` after it begins.
+
+    ``parallelism`` trials run side by side, few enough to end in time, each with a job tag of its own. None starts once the time is up;
+    by then the jobs of all but the first trial are cancelled, and that one runs to its end. A
+    later trial is pruned if its first two folds score below the median of those so far. Returns
+    the started trials in order of start, with ``state`` complete, pruned, failed or stopped, and
+    the settings of the best complete one; without any, an error is raised.
+    """
+    context, began = sample.sparkSession.sparkContext, time.monotonic()
+    base, rng = base or TreeParams(max_iter=20), random.Random(seed)
+    candidates = [sample_params(rng, base) for _ in range(trials)]
+    folds = sorted(r[0] for r in sample.select(fold_col).distinct().collect())
+    data = pin(assemble(feature_cols).transform(sample).select(fold_col, label, "features"))
+    data = data.coalesce(max(1, data.count() // ROWS_PER_TASK)).persist()
+    started, halfway, lock, search = [], [], threading.Lock(), uuid.uuid4().hex
+
+    def late() -> bool:
+        return seconds is not None and time.monotonic() - began >= seconds
+
+    def tag(trial: int) -> str:
+        return f"{search}-{trial}"
+
+    def scores(params: TreeParams, held_folds: Sequence) -> list[float]:
+        parts = []
+        for f in held_folds:
+            model, _ = fit_trees(data.where(F.col(fold_col) != f), feature_cols, params, label=label)
+            parts.append(predict(model, data.where(F.col(fold_col) == f), [fold_col, label]))
+        return [r["score"] for r in binary_metrics(reduce(DataFrame.unionByName, parts), [fold_col], label, "p").collect()]
+
+    def run(_: int) -> None:
+        with lock:
+            if late() and started:
+                return
+            row = {"trial": len(started) + 1, "started_s": time.monotonic() - began, "params": candidates[len(started)], "score": None, "error": None}
+            started.append(row)
+        context.addJobTag(tag(row["trial"]))
+        try:
+            found = scores(row["params"], folds[:2])
+            with lock:
+                bad = row["trial"] > 1 and len(halfway) >= 3 and statistics.mean(found) < statistics.median(halfway)
+                halfway.append(statistics.mean(found))
+            if bad:
+                row["state"] = "pruned"
+            elif late() and row["trial"] > 1 and folds[2:]:
+                row["state"] = "stopped"
+            else:
+                found += scores(row["params"], folds[2:]) if folds[2:] else []
+                row |= {"state": "complete", "score": statistics.mean(found)}
+        except Exception as error:
+            row |= {"state": "stopped" if late() and row["trial"] > 1 else "failed", "error": f"{type(error).__name__}: {str(error)[:200]}"}
+        finally:
+            context.removeJobTag(tag(row["trial"]))
+            row["ended_s"] = time.monotonic() - began
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        running = {pool.submit(run, i) for i in range(trials)}
+        while running:
+            running = wait(running, 0.5).not_done
+            if late():
+                for row in started[1:]:
+                    if "ended_s" not in row:
+                        context.cancelJobsWithTag(tag(row["trial"]))
+    data.unpersist()
+    complete = [r for r in started if r["state"] == "complete"]
+    if not complete:
+        raise RuntimeError(f"no trial ended well; the first error: {next((r['error'] for r in started if r['error']), None)}")
+    best = max(complete, key=lambda r: (r["score"], -r["trial"]))
+    for row in started:
+        row["best"] = row is best
+    return started, best["params"]
+
+
 def fit_fm(train: DataFrame, bin_cols: Sequence[str], dense_cols: Sequence[str], factor_size: int = 8,
            seed: int = 42, label: str = LABEL) -> PipelineModel:
     """Factorization machine over one-hot quantile bins plus dense features."""
