@@ -1,13 +1,15 @@
 """Compressing token ids by adaptive context mixing and range coding.
 
-Ids are cut into blocks. Each block starts from fresh models, so it can be read alone. Three
-predictions are made for every id: the id that last followed the same two ids (order 2), the
-id that last followed the same one (order 1), and the high part that last came with the id's
-low part (order 0). How often a prediction holds is learnt per confidence of its table entry
-and per recent success; the two rates are mixed into the probability that drives the range
-coder. An id that no context predicts costs its low bits and one more cheap decision.
-
-NumPy codes many blocks in lockstep, one id of each at a time.
+Ids are cut into blocks. Each block starts from fresh models, so it can be read alone. For every
+id, the id that last followed the same two ids (order 2) and the one that last followed the same
+single id (order 1) are candidates. Whether a candidate is right is predicted by three models: how
+often order 2 and order 1 were right at their present confidence, and how frequent the candidate
+is (order 0). Their odds are mixed by weights that learn from every outcome, and the result drives
+the range coder. Ids that no candidate meets are coded in four steps of four bits by how often
+such ids have come.
+
+NumPy codes many blocks in lockstep, one id of each at a time. All numbers are whole, so that any
+machine can read what another has written.
 """
 
 from __future__ import annotations
@@ -16,13 +18,19 @@ import zlib
 
 import numpy as np
 
-#: Ids of a block.
+#: Ids of a block, which must be under 2**16.
 BLOCK = 4096
-#: Bits of the order-0 table's index (an id's low part), and entries of the other two tables.
-LOW_BITS, SLOTS = 10, 4096
-#: Ids must be under 2**16.
-HIGH_BITS = 16 - LOW_BITS
-ONE = 1 << 16
+#: Entries of each context table, and levels of confidence in an entry.
+SLOTS, SURE = 4096, 8
+#: Odds: ln(p / (1 - p)) in 256ths, for p in 4096ths, and back.
+ONE = 4096
+STRETCH = np.array([round(256 * float(np.log((p + 0.5) / (ONE - p - 0.5)))) for p in range(ONE)])
+SQUASH = np.array([min(max(round(ONE / (1 + float(np.exp(-d / 256)))), 1), ONE - 1) for d in range(-2400, 2401)])
+#: A weight of one.
+UNIT = 1 << 16
+#: What four bits of each value add to the running counts, and the one that every value has from the start.
+ADD = np.array([[15 * (k > bits) for k in range(17)] for bits in range(16)], "u2")
+ONES = np.arange(1, 17, dtype="u2")
 
 
 class _Lanes:
@@ -30,42 +38,50 @@ class _Lanes:
 
     def __init__(self, n: int):
         self.row = np.arange(n)
-        self.slot2, self.slot1 = self.row * SLOTS, self.row * SLOTS
-        self.id2, self.id1 = np.zeros(n * SLOTS, "u2"), np.zeros(n * SLOTS, "u2")
-        self.sure2, self.sure1 = np.zeros(n * SLOTS, "u1"), np.zeros(n * SLOTS, "u1")
-        self.high = np.zeros(n << LOW_BITS, "u2")
-        self.seen = np.zeros(n << LOW_BITS, "u1")
+        #: Orders 1 and 2: the id that followed each context, and the confidence in it.
+        self.known, self.sure = np.zeros(2 * n * SLOTS, "u2"), np.zeros(2 * n * SLOTS, "i1")
         self.before, self.last = np.zeros(n, "i8"), np.zeros(n, "i8")
-        #: Rates of success, of 2**16: per order, by confidence and by the last three outcomes.
-        self.by_sure = np.full((3, n * 4), ONE // 2, "i4")
-        self.by_past = np.full((3, n * 8), ONE // 2, "i4")
-        self.past = np.zeros((3, n), "i8")
+        #: Per candidate and order: how often it was right, by confidence and by whether the order names it.
+        start = np.repeat([ONE * s // (s + 1) + 40 for s in range(SURE)], 2) * 14
+        self.rates = np.tile(start, (2, 2, n))
+        self.weights = np.full((2, 3, n), UNIT * 2 // 5)
+        self.count = np.zeros(n * SLOTS, "u2")
+        #: Order 0: running counts of each four bits, after the bits before them.
+        self.bits = np.zeros((n * 4369, 17), "u2")
+        self.table = np.array([[0], [n * SLOTS]])
 
     def look_up(self) -> None:
-        """Find the entries for the two ids before."""
-        self.at2 = self.slot2 + ((self.before * 40503 + self.last * 30011 + 7) >> 4) % SLOTS
-        self.at1 = self.slot1 + self.last % SLOTS
-
-    def rate(self, order: int, sure: np.ndarray) -> np.ndarray:
-        """Mixed probability of success, of 2**16, never 0 or 1."""
-        self.a, self.b = self.row * 4 + sure, self.row * 8 + self.past[order]
-        return np.clip((self.by_sure[order][self.a] + self.by_past[order][self.b]) >> 1, 64, ONE - 64)
-
-    def learn(self, order: int, hit: np.ndarray, asked: np.ndarray) -> None:
-        """Move the rates just used towards the outcome, where the question was asked."""
-        goal = np.where(hit, ONE, 0)
-        for rates, at in ((self.by_sure[order], self.a), (self.by_past[order], self.b)):
-            old = rates[at]
-            rates[at] = np.where(asked, old + ((goal - old) >> 4), old)
-        self.past[order] = np.where(asked, (self.past[order] * 2 + hit) & 7, self.past[order])
+        """Find the entries of both contexts."""
+        slots = np.array([self.last * 40503 >> 3, (self.before * 40503 + self.last * 30011 + 7) >> 4]) & (SLOTS - 1)
+        self.at = slots + self.row * SLOTS + self.table
+        self.guess, self.trust = self.known[self.at].astype("i8"), self.sure[self.at].astype("i8")
+
+    def predict(self, turn: int, rows: np.ndarray, candidate: np.ndarray, done: int) -> np.ndarray:
+        """Mixed probability, in 4096ths, that each candidate is right."""
+        self.used = [rows * 2 * SURE + 2 * self.trust[o, rows] + (self.guess[o, rows] == candidate) for o in (0, 1)]
+        seen = self.count[rows * SLOTS + (candidate & (SLOTS - 1))].astype("i8")
+        self.odds = np.array([STRETCH[self.rates[turn, 0][self.used[0]] >> 4], STRETCH[self.rates[turn, 1][self.used[1]] >> 4],
+                              STRETCH[(seen * 2 + 1) * (ONE - 1) // (2 * done + 2)]])
+        mixed = (self.weights[turn][:, rows] * self.odds).sum(0) >> 16
+        self.chance = SQUASH[np.clip(mixed, -2400, 2400) + 2400]
+        return self.chance
+
+    def learn(self, turn: int, rows: np.ndarray, hit: np.ndarray) -> None:
+        """Move the rates and weights just used towards the outcome."""
+        for rates, used in zip(self.rates[turn], self.used):
+            old = rates[used]
+            rates[used] = old + ((hit * (ONE * 16 - 16) - old) >> 4)
+        self.weights[turn][:, rows] += self.odds * (hit * ONE - self.chance) >> 11
 
     def store(self, ids: np.ndarray) -> None:
         """Remember what followed; an entry gives way once its confidence is used up."""
-        for known, sure, at in ((self.id2, self.sure2, self.at2), (self.id1, self.sure1, self.at1)):
-            same, s = known[at] == ids, sure[at]
-            known[at] = np.where(same | (s == 0), ids, known[at])
-            sure[at] = np.where(same, np.minimum(s + 1, 3), np.where(s == 0, 1, s - 1))
-        self.before, self.last = self.last, ids.astype("i8")
+        same = self.guess == ids
+        new = np.where(same, np.minimum(self.trust + 1, SURE - 1), self.trust >> 1)
+        taken = ~same & (new == 0)
+        self.known[self.at] = np.where(taken, ids, self.guess)
+        self.sure[self.at] = new + taken
+        self.count[self.row * SLOTS + (ids & (SLOTS - 1))] += 1
+        self.before, self.last = self.last, ids
 
 
 class _Writer:
@@ -75,20 +91,18 @@ class _Writer:
         self.low, self.range = np.zeros(n, "u8"), np.full(n, 1 << 48, "u8")
         self.out, self.at, self.row = np.zeros((n, 3 * ids + 8), "u2"), np.ones(n, "i8"), np.arange(n)
 
-    def code(self, start: np.ndarray, size: np.ndarray) -> None:
-        """Narrow each range to ``size`` parts of 2**16 from ``start`` on."""
-        part = self.range >> np.uint64(16)
-        self.low += part * start.astype("u8")
-        self.range = part * size.astype("u8")
-        over = np.flatnonzero(self.low >> np.uint64(48))
-        if len(over):
-            self.low[over] &= np.uint64((1 << 48) - 1)
-            at = self.at[over] - 1
-            while len(over):
-                self.out[over, at] += np.uint16(1)
-                more = self.out[over, at] == 0
-                over, at = over[more], at[more] - 1
-        small = np.flatnonzero(self.range < (1 << 32))
+    def code(self, rows: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray | int) -> None:
+        """Narrow the ranges of some lanes to ``size`` parts of ``total`` from ``start`` on."""
+        part = self.range[rows] // np.asarray(total, "u8")
+        low, left = self.low[rows] + part * start.astype("u8"), part * size.astype("u8")
+        over = rows[low >> np.uint64(48) > 0]
+        self.low[rows], self.range[rows] = low & np.uint64((1 << 48) - 1), left
+        at = self.at[over] - 1
+        while len(over):
+            self.out[over, at] += np.uint16(1)
+            more = self.out[over, at] == 0
+            over, at = over[more], at[more] - 1
+        small = rows[left < (1 << 32)]
         if len(small):
             self._shift(small)
 
@@ -114,15 +128,16 @@ class _Reader:
         self.value += self.data[:, 0] << np.uint64(48)
         self.range, self.at = np.full(len(blocks), 1 << 48, "u8"), np.full(len(blocks), 4)
 
-    def place(self) -> np.ndarray:
-        """Where in 2**16 parts each lane's value lies."""
-        self.part = self.range >> np.uint64(16)
-        return np.minimum(self.value // self.part, ONE - 1).astype("i8")
+    def place(self, rows: np.ndarray, total: np.ndarray | int) -> np.ndarray:
+        """Where in ``total`` parts each lane's value lies."""
+        part = self.range[rows] // np.asarray(total, "u8")
+        return np.minimum(self.value[rows] // part, np.asarray(total, "u8") - np.uint64(1)).astype("i8")
 
-    def take(self, start: np.ndarray, size: np.ndarray) -> None:
-        self.value -= self.part * start.astype("u8")
-        self.range = self.part * size.astype("u8")
-        small = np.flatnonzero(self.range < (1 << 32))
+    def code(self, rows: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray | int) -> None:
+        part = self.range[rows] // np.asarray(total, "u8")
+        self.value[rows] -= part * start.astype("u8")
+        self.range[rows] = left = part * size.astype("u8")
+        small = rows[left < (1 << 32)]
         if len(small):
             self.value[small] = (self.value[small] << np.uint64(16)) + self.data[small, np.minimum(self.at[small], self.data.shape[1] - 1)]
             self.range[small] <<= np.uint64(16)
@@ -131,58 +146,38 @@ class _Reader:
 
 def _run(n: int, length: int, coder: _Writer | _Reader, given: np.ndarray | None) -> np.ndarray:
     """Code ``given`` ids (blocks x length), or read them where there are none."""
-    lanes, ids = _Lanes(n), given if given is not None else np.zeros((n, length), "u2")
-    yes, writes = np.ones(n, bool), given is not None
-    mask = (1 << LOW_BITS) - 1
-
-    def decide(order: int, sure: np.ndarray, hit: np.ndarray | None, asked: np.ndarray) -> np.ndarray:
-        rate = lanes.rate(order, sure)
-        if not writes:
-            hit = coder.place() < rate
-        hit = hit & asked
-        start = np.where(hit | ~asked, 0, rate)
-        size = np.where(asked, np.where(hit, rate, ONE - rate), ONE)
-        coder.code(start, size) if writes else coder.take(start, size)
-        lanes.learn(order, hit, asked)
-        return hit
+    lanes, reads = _Lanes(n), given is None
+    ids = np.zeros((n, length), "u2") if reads else given
+
+    def meets(turn: int, rows: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        chance = lanes.predict(turn, rows, candidate, i)
+        hit = coder.place(rows, ONE) < chance if reads else x[rows] == candidate
+        coder.code(rows, np.where(hit, 0, chance), np.where(hit, chance, ONE - chance), ONE)
+        lanes.learn(turn, rows, hit)
+        x[rows[hit]] = candidate[hit]
+        return rows[~hit]
 
     for i in range(length):
+        x = ids[:, i].astype("i8")
         lanes.look_up()
-        guess2, guess1 = lanes.id2[lanes.at2], lanes.id1[lanes.at1]
-        x = ids[:, i]
-        hit2 = decide(2, lanes.sure2[lanes.at2], x == guess2 if writes else None, yes)
-        asked = ~hit2 & (guess1 != guess2)
-        hit1 = decide(1, lanes.sure1[lanes.at1], x == guess1 if writes else None, asked)
-        asked = ~hit2 & ~hit1
-        # The low part at equal odds, then whether the high part is the one that came with it last.
-        if writes:
-            low = (x & mask).astype("i8")
-        if not asked.any():
-            low = np.where(hit2, guess2, guess1).astype("i8") & mask
-        else:
-            width = np.where(asked, 1 << HIGH_BITS, ONE)
-            if writes:
-                coder.code(np.where(asked, low << HIGH_BITS, 0), width)
-            else:
-                low = np.where(asked, coder.place() >> HIGH_BITS, np.where(hit2, guess2, guess1) & mask)
-                coder.take(np.where(asked, low << HIGH_BITS, 0), width)
-        at = (lanes.row << LOW_BITS) + low
-        high = lanes.high[at]
-        if asked.any():
-            hit0 = decide(0, np.minimum(lanes.seen[at], 3), (x >> LOW_BITS) == high if writes else None, asked)
-            rest = asked & ~hit0
-            if rest.any():
-                width = np.where(rest, 1 << LOW_BITS, ONE)
-                if writes:
-                    coder.code(np.where(rest, (x >> LOW_BITS).astype("i8") << LOW_BITS, 0), width)
-                else:
-                    new = coder.place() >> LOW_BITS
-                    coder.take(np.where(rest, new << LOW_BITS, 0), width)
-                    high = np.where(rest, new, high)
-        if not writes:
-            x = ids[:, i] = np.where(hit2, guess2, np.where(hit1, guess1, (high.astype("i8") << LOW_BITS) + low))
-        lanes.high[at] = x >> LOW_BITS
-        lanes.seen[at] = np.minimum(lanes.seen[at] + 1, 3)
+        one, two = lanes.guess
+        first = np.where(lanes.trust[1] > 0, two, one)
+        rest = meets(0, lanes.row, first)
+        other = one[rest] != first[rest]
+        rest = np.concatenate([rest[~other], meets(1, rest[other], one[rest[other]])])
+        if len(rest):
+            found, begin, own = np.zeros(len(rest), "i8"), 0, np.arange(len(rest))
+            for level in range(4):
+                at = rest * 4369 + begin + found
+                upto = lanes.bits[at]
+                total = upto[:, 16] + 16
+                bits = ((upto[:, 1:] + ONES <= coder.place(rest, total).astype("u2")[:, None]).sum(1) if reads else x[rest] >> (12 - 4 * level) & 15)
+                start = upto[own, bits] + bits
+                coder.code(rest, start, upto[own, bits + 1] + bits + 1 - start, total)
+                lanes.bits[at] = upto + ADD[bits]
+                found, begin = found * 16 + bits, begin * 16 + 1
+            x[rest] = found
+        ids[:, i] = x
         lanes.store(x)
     return ids
 

@@ -22,7 +22,7 @@ from ctrlane.llm.range_coder import BLOCK, decode_blocks, encode_blocks
 from ctrlane.llm.tokens import encode_texts, slices
 
 #: A row is closed once it has this many blocks; this many blocks are coded together.
-ROW_BLOCKS, TOGETHER = 16, 2048
+ROW_BLOCKS, TOGETHER = 16, 1024
 
 
 def _blocks(ids: bytes) -> np.ndarray:

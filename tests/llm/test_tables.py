@@ -106,6 +106,8 @@ def test_range_coder_round_trip_and_checksum():
         blocks = encode_blocks(ids.astype("u2"))
         assert (decode_blocks(blocks, ids.shape[1]) == ids).all()
     assert sum(map(len, encode_blocks(np.tile(np.arange(50), (3, 40)).astype("u2")))) < 3 * 2000
+    two = (draw.random((8, 4096)) < 0.1) * 700 + 40
+    assert 8 * sum(map(len, encode_blocks(two))) < 0.6 * two.size
     with pytest.raises(ValueError):
         decode_blocks([b"\0\0\0\0" + blocks[0][4:-1] + b"x"], 2)
 
