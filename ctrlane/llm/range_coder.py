@@ -22,6 +22,8 @@ import numpy as np
 BLOCK = 4096
 #: Entries of each context table, and levels of confidence in an entry.
 SLOTS, SURE = 4096, 8
+#: Contexts of four bits: the 273 of the first twelve bits, and those that the last four share.
+CONTEXTS = 273 + 509
 #: Odds: ln(p / (1 - p)) in 256ths, for p in 4096ths, and back.
 ONE = 4096
 STRETCH = np.array([round(256 * float(np.log((p + 0.5) / (ONE - p - 0.5)))) for p in range(ONE)])
@@ -47,7 +49,7 @@ class _Lanes:
         self.weights = np.full((2, 3, n), UNIT * 2 // 5)
         self.count = np.zeros(n * SLOTS, "u2")
         #: Order 0: running counts of each four bits, after the bits before them.
-        self.bits = np.zeros((n * 4369, 17), "u2")
+        self.bits = np.zeros((n * CONTEXTS, 17), "u2")
         self.table = np.array([[0], [n * SLOTS]])
 
     def look_up(self) -> None:
@@ -168,7 +170,7 @@ def _run(n: int, length: int, coder: _Writer | _Reader, given: np.ndarray | None
         if len(rest):
             found, begin, own = np.zeros(len(rest), "i8"), 0, np.arange(len(rest))
             for level in range(4):
-                at = rest * 4369 + begin + found
+                at = rest * CONTEXTS + begin + (found if level < 3 else found % (CONTEXTS - 273))
                 upto = lanes.bits[at]
                 total = upto[:, 16] + 16
                 bits = ((upto[:, 1:] + ONES <= coder.place(rest, total).astype("u2")[:, None]).sum(1) if reads else x[rest] >> (12 - 4 * level) & 15)
