@@ -24,7 +24,3 @@ def hash32(x: Column | str, salt: str = "") -> Column:
 def unit_hash(x: Column | str, salt: str = "") -> Column:
     """``hash32 / 2**32``: a uniform number in [0, 1) keyed on ``x``."""
     return hash32(x, salt) / F.lit(TWO_POW_32)
-
-
-def hash_bucket(x: Column | str, buckets: int, salt: str = "") -> Column:
-    return F.pmod(hash32(x, salt), F.lit(buckets)).cast("int")

@@ -6,7 +6,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ctrlane.operators.impressions import LABEL, distinct_rows, label_col
 from ctrlane.sources.tables import read_table

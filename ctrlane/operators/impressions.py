@@ -52,12 +52,3 @@ def level_col(name: str, numeric: bool = False) -> Column:
     if numeric:
         return F.when(c.isNull() | F.isnan(c), F.lit(NA_LEVEL)).otherwise((c.cast("double") + F.lit(0.0)).cast("string"))
     return F.coalesce(c.cast("string"), F.lit(NA_LEVEL))
-
-
-def unpivot_floats(df: DataFrame, columns: list[str], keep: list[str] | None = None,
-                   value_name: str = "value") -> DataFrame:
-    """Long form ``(keep..., column, value)`` with values as double."""
-    keep = keep or []
-    casted = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in columns])
-    return casted.unpivot(keep if keep else [], columns, "column", value_name) if keep else \
-        casted.unpivot([], columns, "column", value_name)

@@ -11,7 +11,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARQUET_SUFFIXES = (".parquet", ".pq")
