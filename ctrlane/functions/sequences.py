@@ -61,10 +61,6 @@ def keep_last(a: Column, k: int) -> Column:
     return F.when(n > 0, F.slice(a, F.greatest(n - F.lit(k) + 1, F.lit(1)), F.lit(k))).otherwise(a)
 
 
-def _sum(a: Column) -> Column:
-    return F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v.cast("double"))
-
-
 def moments(a: Column) -> Column:
     """One pass over the array (Welford): struct of count, mean and sum of squared deviations."""
     zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
@@ -91,38 +87,6 @@ def mean_std(a: Column) -> tuple[Column, Column]:
             F.when(n > 0, F.sqrt(F.greatest(m["m2"], F.lit(0.0)) / n)).otherwise(F.lit(0.0)))
 
 
-def series_stats(x: Column, ks: tuple[int, ...] = (3, 5, 10, 20)) -> list[Column]:
-    """Level, spread, difference, slope and recent-window statistics of a series."""
-    n = F.size(x)
-    mean, std = mean_std(x)
-    d = F.zip_with(F.slice(x, 2, n - 1), F.slice(x, 1, n - 1), lambda a, b: a - b)
-    has_d = n >= 2
-    d_mean, d_std = mean_std(d)
-    ibar = (n - 1) / F.lit(2.0)
-    sxy = F.aggregate(F.transform(x, lambda v, i: (i - ibar) * v), F.lit(0.0), lambda acc, v: acc + v)
-    nd = n.cast("double")
-    sxx = nd * (nd * nd - 1) / F.lit(12.0)
-    cols = [
-        n.cast("int").alias("seq_len"),
-        mean.alias("seq_mean"),
-        std.alias("seq_std"),
-        F.array_min(x).alias("seq_min"),
-        F.array_max(x).alias("seq_max"),
-        F.element_at(x, -1).alias("seq_last"),
-        _sum(x).alias("seq_sum"),
-        F.size(F.filter(x, lambda v: v != 0)).cast("int").alias("seq_nonzero"),
-        F.when(has_d, d_mean).otherwise(F.lit(0.0)).alias("seq_diff_mean"),
-        F.when(has_d, d_std).otherwise(F.lit(0.0)).alias("seq_diff_std"),
-        F.when(has_d, F.element_at(x, -1) - F.element_at(x, -2)).otherwise(F.lit(0.0)).alias("seq_last_diff"),
-        F.when(has_d, sxy / (sxx + F.lit(1e-9))).otherwise(F.lit(0.0)).alias("seq_slope"),
-    ]
-    for k in ks:
-        tail = keep_last(x, k)
-        m, s = mean_std(tail)
-        cols += [m.alias(f"seq_last{k}_mean"), s.alias(f"seq_last{k}_std")]
-    return cols
-
-
 def asinh_stats(x: Column, max_len: int = 256, bound: float = 30.0) -> list[Column]:
     """Last ``max_len`` values through ``asinh`` and clipping to ±bound; length, mean, std."""
     kept = F.transform(keep_last(x, max_len),
@@ -267,6 +231,67 @@ def token_features(tokens: pa.Array) -> pa.Array:
     return _struct(token_feature_batch(values, offsets), TOKEN_FEATURES)
 
 
+#: Windows of the most recent values that a series is summarised over.
+RECENT = (3, 5, 10, 20)
+SERIES_FEATURES = T.StructType([
+    T.StructField("seq_len", T.IntegerType()),
+    *[T.StructField(f"seq_{n}", T.DoubleType()) for n in ("mean", "std", "min", "max", "last", "sum")],
+    T.StructField("seq_nonzero", T.IntegerType()),
+    *[T.StructField(f"seq_{n}", T.DoubleType()) for n in ("diff_mean", "diff_std", "last_diff", "slope")],
+    *[T.StructField(f"seq_last{k}_{n}", T.DoubleType()) for k in RECENT for n in ("mean", "std")],
+])
+
+
+def series_feature_batch(values: np.ndarray, offsets: np.ndarray) -> dict:
+    """Per-row series statistics for a batch given flat values and row offsets; zeros for an empty row.
+
+    Each statistic is a sum over row segments of the flat values, so no row is visited twice.
+    """
+    n = np.diff(offsets)
+    full = np.flatnonzero(n)
+    size, begin, end = n[full], offsets[full], offsets[full + 1] - 1
+    found = {f.name: np.zeros(len(n), "i4" if f.name in ("seq_len", "seq_nonzero") else float) for f in SERIES_FEATURES.fields}
+    found["seq_len"][:] = n
+    if not len(full):
+        return found
+    x = values.astype(float)
+
+    def total(v: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(v, begin)
+
+    mean, more = total(x) / size, size > 1
+    off = x - np.repeat(mean, size)
+    # Differences to the value before; the first of a row has none.
+    steps = np.diff(x, prepend=x[0])
+    steps[begin] = 0
+    step_mean = total(steps) / np.maximum(size - 1, 1)
+    step_off = steps - np.repeat(step_mean, size)
+    step_off[begin] = 0
+    place = np.arange(len(x)) - np.repeat(begin + (size - 1) / 2, size)
+    width = size * (size.astype(float) ** 2 - 1) / 12
+    columns = {
+        "mean": mean, "std": np.sqrt(total(off ** 2) / size), "min": np.minimum.reduceat(x, begin), "max": np.maximum.reduceat(x, begin),
+        "last": x[end], "sum": total(x), "nonzero": total((x != 0).astype("i4")), "diff_mean": step_mean,
+        "diff_std": np.sqrt(total(step_off ** 2) / np.maximum(size - 1, 1)), "last_diff": np.where(more, x[end] - x[end - more], 0),
+        "slope": total(place * off) / (width + 1e-9)}
+    back = np.arange(max(RECENT))
+    inside = back < size[:, None]
+    recent = np.where(inside, x[np.where(inside, end[:, None] - back, 0)], 0)
+    for k in RECENT:
+        count = np.minimum(size, k)
+        columns[f"last{k}_mean"] = m = recent[:, :k].sum(1) / count
+        columns[f"last{k}_std"] = np.sqrt((np.where(inside[:, :k], recent[:, :k] - m[:, None], 0) ** 2).sum(1) / count)
+    for name, column in columns.items():
+        found[f"seq_{name}"][full] = column
+    return found
+
+
+@F.arrow_udf(SERIES_FEATURES)
+def series_stats(series: pa.Array) -> pa.Array:
+    """Level, spread, difference, slope and recent-window statistics of each series."""
+    return _struct(series_feature_batch(*_flat(series)), SERIES_FEATURES)
+
+
 def _list_of_rows(matrix: np.ndarray) -> pa.Array:
     n_rows, width = matrix.shape
     offsets = pa.array(np.arange(0, (n_rows + 1) * width, width, dtype=np.int32))

@@ -282,7 +282,7 @@ def sequence_mlp_model(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = scored.select(ID, LABEL, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in floats],
                            sq.parse_tokens("seq").alias("a"), sq.parse_series("seq").alias("x"))
     with_hist = parsed.select(ID, LABEL, *floats, sq.token_features("a").alias("tf"),
-                              F.struct(*sq.series_stats(F.col("x"))).alias("ss"))
+                              sq.series_stats("x").alias("ss"))
     series_names = [f.name for f in with_hist.schema["ss"].dataType.fields]
     with_hist = with_hist.select(ID, LABEL, *floats, *[F.col(f"tf.{n}").alias(f"tok_{n}") for n in tok_names],
                                  *[F.col(f"ss.{n}").alias(f"ser_{n}") for n in series_names])

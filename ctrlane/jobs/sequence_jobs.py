@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrlane.functions import sequences as sq
 from ctrlane.jobs.common import job_dir, train_rows
 from ctrlane.operators import history
-from ctrlane.operators.impressions import ID, SEQ
-from ctrlane.sources.tables import write_table
+from ctrlane.operators.impressions import ID, SEQ, distinct_rows
+from ctrlane.sources.tables import read_table, write_table
 
 
 def parsed_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +17,14 @@ def parsed_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_rows(spark, data_dir, label=False).select(ID, sq.parse_tokens(SEQ).alias("tokens"))
 
 
+def history_features(spark: SparkSession, data_dir: str, features: Column) -> DataFrame:
+    """``ID`` and some ``features`` of each history, one row per distinct training ID.
+
+    Copies of a row have the same features, so these are shuffled instead of the histories.
+    """
+    return distinct_rows(read_table(spark, data_dir, "train_impressions").select(ID, features.alias("features")))
+
+
 def parse_seq_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """History text parsed to integer tokens, malformed pieces skipped."""
     return parsed_histories(spark, data_dir)
@@ -24,8 +32,7 @@ def parse_seq_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, distinct tokens, top tokens, last token, longest run, entropy, decayed distinct."""
-    parsed = parsed_histories(spark, data_dir)
-    return parsed.select(ID, sq.token_features("tokens").alias("f")).select(ID, "f.*")
+    return history_features(spark, data_dir, sq.token_features(sq.parse_tokens(SEQ))).select(ID, "features.*")
 
 
 def top_token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +49,12 @@ def vocab_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_bag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each history's tokens in each of 128 BLAKE2b buckets."""
-    parsed = parsed_histories(spark, data_dir)
-    return parsed.select(ID, sq.hashed_bag(128)("tokens").alias("h"))
+    return history_features(spark, data_dir, sq.hashed_bag(128)(sq.parse_tokens(SEQ))).withColumnRenamed("features", "h")
 
 
 def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history read as a numeric series: level, spread, differences, slope, recent windows."""
-    df = train_rows(spark, data_dir, label=False).select(ID, sq.parse_series(SEQ).alias("x"))
-    return df.select(ID, *sq.series_stats(F.col("x")))
+    return history_features(spark, data_dir, sq.series_stats(sq.parse_series(SEQ))).select(ID, "features.*")
 
 
 def asinh_series_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def test_token_features_match_brute_force(spark):
 
 def test_series_stats_worked_example_and_empty(spark):
     df = spark.createDataFrame([("3,3,7,3,9",), (None,)], "seq string")
-    rows = df.select(sq.parse_series("seq").alias("x")).select(*sq.series_stats(F.col("x"))).collect()
+    rows = df.select(sq.parse_series("seq").alias("x")).select(sq.series_stats("x").alias("s")).select("s.*").collect()
     r = rows[0]
     assert (r["seq_sum"], r["seq_mean"], r["seq_diff_mean"], r["seq_last_diff"]) == (25.0, 5.0, 1.5, 6.0)
     assert round(r["seq_std"], 6) == 2.529822 and round(r["seq_diff_std"], 6) == 3.840573
@@ -69,6 +70,24 @@ def test_series_stats_worked_example_and_empty(spark):
     assert e["seq_len"] == 1 and all(e[k] == 0 for k in e.asDict() if k != "seq_len")
 
 
+def test_series_stats_equal_brute_force():
+    draw = np.random.default_rng(6)
+    rows = [np.round(draw.normal(5, 40, n), draw.integers(0, 3)) for n in [0, 1, 2, 3, 0, 21, 400, 1, 19, 0]]
+    found = sq.series_feature_batch(np.concatenate(rows), np.cumsum([0, *map(len, rows)]))
+    for i, x in enumerate(rows):
+        d, n = np.diff(x), len(x)
+        place = np.arange(n) - (n - 1) / 2
+        expected = {"seq_len": n, "seq_nonzero": np.count_nonzero(x)}
+        if n:
+            expected |= {"seq_mean": x.mean(), "seq_std": x.std(), "seq_min": x.min(), "seq_max": x.max(), "seq_last": x[-1], "seq_sum": x.sum(),
+                         "seq_slope": (place * (x - x.mean())).sum() / ((place ** 2).sum() + 1e-9)}
+            expected |= {f"seq_last{k}_{f}": getattr(x[-k:], f)() for k in sq.RECENT for f in ("mean", "std")}
+        if n > 1:
+            expected |= {"seq_diff_mean": d.mean(), "seq_diff_std": d.std(), "seq_last_diff": d[-1]}
+        for name, column in found.items():
+            assert column[i] == pytest.approx(expected.get(name, 0), rel=1e-9, abs=1e-9), (i, name)
+
+
 def test_hashed_bag_buckets_and_sum(spark):
     df = spark.createDataFrame([([12, -4, 12, 0],), ([],)], "a array<bigint>")
     h = [r["h"] for r in df.select(sq.hashed_bag(128)("a").alias("h")).collect()]
