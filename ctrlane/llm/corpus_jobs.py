@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrlane.llm import (chat_format, decontamination, language_id, mixing, packing, quality_rules, secret_scan, simhash,
-                         source_divergence, token_files, tokens, warc_fixity)
+                         source_divergence, token_files, tokens)
 from ctrlane.session import ensure_checkpoint_dir
 from ctrlane.sources.tables import read_table
 
@@ -96,11 +96,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.explode("benchmark_items").alias("found")).select("doc_id", "found.*")
 
 
-def replica_differences(records: DataFrame, replica: DataFrame) -> DataFrame:
-    """Records in which a web archive and its replica differ."""
-    return warc_fixity.audit_replicas(warc_fixity.record_hashes(records), warc_fixity.record_hashes(replica))
-
-
 def source_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language are apart in their terms, and which terms set a source apart."""
     return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))

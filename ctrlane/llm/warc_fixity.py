@@ -18,16 +18,18 @@ from ctrlane.session import pin
 RANGE, FANOUT = 1 << 18, 16
 
 
-def warc_records(pages: DataFrame, records_per_file: int = 10_000) -> DataFrame:
+def warc_records(pages: DataFrame, records_per_file: int = 10_000, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """WARC response records of ``pages`` (page_id, url, html): ``file``, ``offset``, ``record_id``, ``record``.
 
     Pages are dealt over at least 64 files of about ``records_per_file`` records, in the order
-    of their ids. Null fields are empty. Rows that repeat a page are records of their own.
+    of their ids. Null fields are empty. Rows that repeat a page are records of their own. ``date``
+    is when the pages were fetched, as they don't say it themselves.
     """
     files = max(64, pages.count() // records_per_file)
     url, body = (F.coalesce(F.col(c), F.lit("")) for c in ("url", "html"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"), body)
-    record = F.concat(F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: application/http\r\nContent-Length: "),
+    uuid = F.regexp_replace(F.md5(F.concat_ws("\n", F.col("page_id").cast("string"), url, body)), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    record = F.concat(F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: application/http\r\nContent-Length: "),
                       F.octet_length(http).cast("string"), F.lit("\r\n\r\n"), http, F.lit("\r\n\r\n"))
     rows = pages.select(F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(files)).cast("int").alias("file"), F.col("page_id").alias("record_id"), record.alias("record"))
     before = Window.partitionBy("file").orderBy("record_id", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
@@ -58,12 +60,23 @@ def _differing(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     return both.where(~F.col("hash_a").eqNullSafe(F.col("hash_b")))
 
 
+def _matched(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Records ``a`` and ``b`` of two replicas, those of equal keys side by side in the order of their offsets."""
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("offset"))
+    a, b = (side.select(F.struct(*keys, nth.alias("nth")).alias(f"key_{k}"), F.struct("file", "record_id", "offset", "length", "hash").alias(k))
+            for k, side in (("a", one), ("b", other)))
+    # Compared as text, in which a null id has a place of its own.
+    return a.join(b, F.to_json("key_a") == F.to_json("key_b"), "full").select("a", "b")
+
+
 def audit_replicas(one: DataFrame, other: DataFrame) -> DataFrame:
     """Records in which two replicas (see :func:`record_hashes`) differ.
 
-    ``status`` is ``changed``, ``missing`` (the other replica lacks it) or ``added``. A record
-    that moved to another offset is missing at one and added at the other. Replicas that agree
-    give an empty table, as do two empty ones.
+    ``status`` is ``changed``, ``missing`` (the other replica lacks it) or ``added``. Under ranges
+    that differ, records are matched by id and hash in their order, so records that only moved,
+    because one before them was lost or grew, are no differences. ``offset`` and ``length`` are
+    those of the first replica, if it has the record. Replicas that agree give an empty table,
+    as do two empty ones.
     """
     end = max(r[0] or 0 for r in one.select("offset").union(other.select("offset")).agg(F.max("offset")).collect())
     levels = 1
@@ -77,8 +90,10 @@ def audit_replicas(one: DataFrame, other: DataFrame) -> DataFrame:
         found = _differing(*below, ["file", "node"]).select("file", "node")
     ranges = pin(found)
     leaves = [side.withColumn("node", F.floor(F.col("offset") / RANGE)).join(ranges, ["file", "node"], "left_semi").drop("node") for side in (one, other)]
-    a, b = (side.select("file", "offset", F.struct("record_id", "length").alias(f"at_{k}"), "hash") for k, side in zip("ab", leaves))
-    status = F.when(F.col("hash_b").isNull(), "missing").when(F.col("hash_a").isNull(), "added").otherwise("changed")
-    return _differing(a, b, ["file", "offset"]).select(
-        F.coalesce("at_a", "at_b")["record_id"].alias("record_id"), "file", "offset",
-        F.coalesce("at_a", "at_b")["length"].alias("length"), status.alias("status"))
+    same, rest = _matched(*leaves, ["file", "record_id", "hash"]), []
+    for side, other_side in (("a", "b"), ("b", "a")):
+        rest.append(same.where(F.col(other_side).isNull()).select(f"{side}.*"))
+    status = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed")
+    own = F.coalesce("a", "b")
+    return _matched(*rest, ["file", "record_id"]).select(
+        own["record_id"].alias("record_id"), own["file"].alias("file"), own["offset"].alias("offset"), own["length"].alias("length"), status.alias("status"))

@@ -139,6 +139,16 @@ def test_audit_finds_exactly_the_damage(spark, monkeypatch):
     assert warc_fixity.audit_replicas(records.limit(0), records.limit(0)).count() == 0
 
 
+def test_records_after_a_lost_one_are_sound(spark, monkeypatch):
+    monkeypatch.setattr(warc_fixity, "RANGE", 512)
+    # Made-up leaves of one file; the replica lacks one record and closes the gap.
+    rows = [(0, 100 * i, None if i > 27 else i, 100, f"h{i % 13}") for i in range(30)]
+    lost = [(f, 100 * i, r, n, h) for i, (f, _, r, n, h) in enumerate(rows[:11] + rows[12:])]
+    one, other = (spark.createDataFrame(r, "file int, offset bigint, record_id int, length int, hash string") for r in (rows, lost))
+    assert [tuple(r) for r in warc_fixity.audit_replicas(one, other).collect()] == [(11, 0, 1100, 100, "missing")]
+    assert [tuple(r) for r in warc_fixity.audit_replicas(other, one).collect()] == [(11, 0, 1100, 100, "added")]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, sf01):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, sf01)
