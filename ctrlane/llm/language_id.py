@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctrlane.llm.tokens import slices
+from ctrlane.llm.tokens import free_name, slices
 
 #: Trigrams are hashed to this many counters.
 BUCKETS = 1 << 13
@@ -105,7 +105,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     is shuffled.
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "languages")]
-    rows = docs.select(*kept, F.col(text).cast("string").alias("_text"))
+    rows = docs.select(*kept, F.col(text).cast("string").alias(free_name(docs, "_text")))
 
     def predict(batches) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):

@@ -37,6 +37,9 @@ RULES = (
     Rule("stop_word_ratio", 0.03, None),
     Rule("duplicate_line_ratio", None, 0.5),
 )
+#: What is measured: columns of these names are replaced.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words",
+            "mean_word_length", "symbols_per_word", "stop_word_ratio", "duplicate_line_ratio", "repeat_ratio")
 #: Words of the windows that are looked for twice in a text.
 WINDOW = 5
 
@@ -58,7 +61,8 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     and the ratios that the rules bound (that of stop words counts one more of each, as a short
     text may well have none). Windows are compared by their 64-bit hash.
     """
-    own = [F.col(f"`{c}`") for c in docs.columns]
+    # As one column, those of the table can't clash with what is added on the way.
+    own = [F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in MEASURES]).alias("_own")]
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     words = docs.select(
         *own, whole.alias("_text"), F.array_remove(F.split(whole, r"[\x20\x09-\x0D]+"), "").alias("_words"),
@@ -82,7 +86,7 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.aggregate("_starts", F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("n")),
                           lambda a, i: F.struct(i.alias("last"), (a["n"] + F.least(F.lit(WINDOW), i - a["last"])).alias("n")))["n"]
     counted = repeated.select(
-        *own, F.size("_words").cast("bigint").alias("n_words"), _without(F.col("_text"), SPACE).cast("bigint").alias("word_chars"),
+        "_own", F.size("_words").cast("bigint").alias("n_words"), _without(F.col("_text"), SPACE).cast("bigint").alias("word_chars"),
         (F.length("_text") - _without(F.col("_text"), SYMBOLS)).cast("bigint").alias("n_symbols"),
         F.size("_lines").cast("bigint").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
@@ -90,7 +94,7 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size(F.filter("_words", lambda w: F.lower(F.translate(w, ".,;:!?", "")).isin(STOP_WORDS))).cast("bigint").alias("n_stop_words"))
     n = F.col("n_words")
     return counted.select(
-        "*", _share("word_chars", n).alias("mean_word_length"), _share("n_symbols", n).alias("symbols_per_word"),
+        "_own.*", *MEASURES[:7], _share("word_chars", n).alias("mean_word_length"), _share("n_symbols", n).alias("symbols_per_word"),
         ((F.col("n_stop_words") + 1) / (n + 1)).alias("stop_word_ratio"), _share("n_dup_lines", F.col("n_lines")).alias("duplicate_line_ratio"),
         _share("n_repeat_words", n).alias("repeat_ratio"))
 

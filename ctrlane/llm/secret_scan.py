@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctrlane.llm.tokens import slices
+from ctrlane.llm.tokens import free_name, slices
 
 HEX = "0123456789abcdef"
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
@@ -103,7 +103,7 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
             spans = [[{"kind": KINDS[k].name, "start": s, "end": e} for s, e, k in find_secrets(t)] for t in b.column(len(kept)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(spans, found)], [*kept, "secrets"])
 
-    rows = docs.select(*kept, F.col(text).cast("string").alias("_text"))
+    rows = docs.select(*kept, F.col(text).cast("string").alias(free_name(docs, "_text")))
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema[:-1])
     return rows.mapInArrow(scan, fields + "secrets array<struct<kind: string, start: bigint, end: bigint>>")
 

@@ -157,6 +157,13 @@ def encode_texts(path: str, texts: list[str | None], huge: int = 50_000) -> list
     return out
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Few rows at a time, so that long texts don't fill a worker's memory."""
     for batch in batches:
