@@ -1,17 +1,17 @@
 """Browsing-history operators: parse the comma-separated ``seq`` text, then
 summarise each history.
 
-Parsing and all arithmetic summaries are JVM-side higher-order functions.
-Features that need per-token counts inside a row (top tokens, entropy,
-decayed distinct count, vocabulary shares, hashed bag) run as Arrow UDFs
-whose kernels work on a whole Arrow batch at once: the flat token buffer and
-its offsets are sorted and reduced with NumPy, never looped per row.
+Parsing is JVM-side. Summaries of a history (moments, top tokens, entropy,
+vocabulary shares, hashed bag) run as Arrow UDFs whose kernels work on the flat
+token buffer and its offsets: these are sorted and reduced with NumPy, never
+looped per row. Long batches are taken in parts, so memory stays bounded.
 """
 
 from __future__ import annotations
 
 import hashlib
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: As in ``numeric``, which this module can't import.
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TOKEN = r"^\s*[+-]?[0-9]+\s*$"
+#: Control characters that are no blanks, though a cast to a number drops them around it.
+CONTROL = r"[\x00-\x08\x0E-\x1F\x7F]"
+#: Characters that texts made only of decimal numbers, commas and spaces don't have.
+NOT_PLAIN = r"[^0-9+\-.eE, ]"
 
 
 def _c(x: Column | str) -> Column:
@@ -40,19 +44,24 @@ def parse_tokens(seq: Column | str, delim: str = ",") -> Column:
     A piece is kept when, trimmed, it is an optional sign and decimal digits
     that fit 64 bits.  Null or empty text gives an empty array.
     """
-    pieces = F.split(F.coalesce(_c(seq), F.lit("")), delim)
-    vals = F.transform(pieces, lambda t: F.when(t.rlike(INTEGER_TOKEN), F.trim(t).try_cast("bigint")))
-    return F.array_compact(vals)
+    text = F.coalesce(_c(seq), F.lit(""))
+    pieces = F.split(text, delim)
+    # One cast of the whole array is several times faster than a check of each piece.
+    checked = F.transform(pieces, lambda t: F.when(t.rlike(INTEGER_TOKEN), F.trim(t).try_cast("bigint")))
+    return F.array_compact(F.when(text.rlike(CONTROL), checked).otherwise(pieces.try_cast("array<bigint>")))
 
 
 def parse_series(seq: Column | str, delim: str = ",", empty_as_zero: bool = True) -> Column:
     """Finite decimal numbers in order; a null or empty result becomes ``[0.0]``."""
-    pieces = F.split(F.coalesce(_c(seq), F.lit("")), delim)
-    nums = F.transform(pieces, lambda t: F.when(F.trim(t).rlike(DECIMAL), F.trim(t).try_cast("double")))
-    finite = F.filter(nums, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
+    text = F.coalesce(_c(seq), F.lit(""))
+    pieces = F.split(text, delim)
+    checked = F.transform(pieces, lambda t: F.when(F.trim(t).rlike(DECIMAL), F.trim(t).try_cast("double")))
+    nums = F.when(text.rlike(NOT_PLAIN), checked).otherwise(pieces.try_cast("array<double>"))
+    finite = F.filter(nums, lambda v: F.abs(v) < F.lit(float("inf")))
     if not empty_as_zero:
         return finite
-    return F.when(F.size(finite) > 0, finite).otherwise(F.array(F.lit(0.0)))
+    # Not written as a choice between two arrays, which would parse the text twice.
+    return F.coalesce(F.nullif(finite, F.array().cast("array<double>")), F.array(F.lit(0.0)))
 
 
 def keep_last(a: Column, k: int) -> Column:
@@ -61,40 +70,6 @@ def keep_last(a: Column, k: int) -> Column:
     return F.when(n > 0, F.slice(a, F.greatest(n - F.lit(k) + 1, F.lit(1)), F.lit(k))).otherwise(a)
 
 
-def moments(a: Column) -> Column:
-    """One pass over the array (Welford): struct of count, mean and sum of squared deviations."""
-    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
-
-    def step(acc: Column, v: Column) -> Column:
-        x = v.cast("double")
-        n1 = acc["n"] + 1
-        delta = x - acc["mean"]
-        mean1 = acc["mean"] + delta / n1
-        return F.struct(n1.alias("n"), mean1.alias("mean"), (acc["m2"] + delta * (x - mean1)).alias("m2"))
-
-    return F.aggregate(a, zero, step)
-
-
-def _mean(a: Column) -> Column:
-    return moments(a)["mean"]
-
-
-def mean_std(a: Column) -> tuple[Column, Column]:
-    """Mean and population std; 0 and 0 for an empty array."""
-    m = moments(a)
-    n = m["n"]
-    return (F.when(n > 0, m["mean"]).otherwise(F.lit(0.0)),
-            F.when(n > 0, F.sqrt(F.greatest(m["m2"], F.lit(0.0)) / n)).otherwise(F.lit(0.0)))
-
-
-def asinh_stats(x: Column, max_len: int = 256, bound: float = 30.0) -> list[Column]:
-    """Last ``max_len`` values through ``asinh`` and clipping to ±bound; length, mean, std."""
-    kept = F.transform(keep_last(x, max_len),
-                       lambda v: F.least(F.greatest(F.asinh(v), F.lit(-bound)), F.lit(bound)))
-    m, s = mean_std(kept)
-    return [F.size(kept).cast("int").alias("asinh_len"), m.alias("asinh_mean"), s.alias("asinh_std")]
-
-
 def pad_tokens(a: Column, max_len: int = 1400, vocab: int = 100, oov: int = 100, pad: int = 101) -> list[Column]:
     """Last ``max_len`` tokens, out-of-range → ``oov``, right-padded with ``pad``."""
     kept = F.transform(keep_last(a, max_len),
@@ -103,31 +78,6 @@ def pad_tokens(a: Column, max_len: int = 1400, vocab: int = 100, oov: int = 100,
     return [padded.alias("tokens"), F.greatest(F.size(kept), F.lit(1)).cast("int").alias("length")]
 
 
-def row_profile(a: Column) -> list[Column]:
-    """Length, sum, mean, std, min, max, monotonic flags, unique and duplicate ratios."""
-    n = F.size(a)
-    empty = n == 0
-    mean, std = mean_std(a)
-    pairs_up = F.zip_with(F.slice(a, 1, n - 1), F.slice(a, 2, n - 1), lambda x, y: x <= y)
-    pairs_dn = F.zip_with(F.slice(a, 1, n - 1), F.slice(a, 2, n - 1), lambda x, y: x >= y)
-    uniq = F.size(F.array_distinct(a)) / n
-    null_d = F.lit(None).cast("double")
-    return [
-        n.cast("int").alias("length"),
-        F.aggregate(a, F.lit(0).cast("bigint"), lambda acc, v: acc + v).alias("sum"),
-        F.when(empty, null_d).otherwise(mean).alias("mean"),
-        F.when(empty, null_d).otherwise(std).alias("std"),
-        F.array_min(a).alias("min"),
-        F.array_max(a).alias("max"),
-        F.when(empty, F.lit(False)).when(n == 1, F.lit(True))
-         .otherwise(F.forall(pairs_up, lambda b: b)).alias("is_increasing"),
-        F.when(empty, F.lit(False)).when(n == 1, F.lit(True))
-         .otherwise(F.forall(pairs_dn, lambda b: b)).alias("is_decreasing"),
-        F.when(empty, null_d).otherwise(uniq).alias("unique_ratio"),
-        F.when(empty, null_d).otherwise(F.lit(1.0) - uniq).alias("dup_ratio"),
-    ]
-
-
 # ---------------------------------------------------------------------------
 # Batch kernels over Arrow list arrays.
 
@@ -141,6 +91,37 @@ def _flat(arr: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, offsets - base
 
 
+#: Tokens that a kernel works on at a time; a longer history is taken whole.
+PART = 1 << 17
+
+
+def in_parts(kernel: Callable[[np.ndarray, np.ndarray], pa.Array], arr: pa.Array, part: int = PART) -> pa.Array:
+    """``kernel`` over the rows of a list array, some at a time: its working arrays are many times its input."""
+    values, offsets = _flat(arr)
+    found, at, rows = [], 0, len(offsets) - 1
+    while at < rows or not found:
+        to = min(rows, max(at + 1, int(np.searchsorted(offsets, offsets[at] + part, "right")) - 1))
+        found.append(kernel(values[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]))
+        at = to
+    return pa.concat_arrays(found)
+
+
+def by_value(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, value and place in the row of all tokens, in that order of sorting."""
+    lengths = np.diff(offsets)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(values)) - np.repeat(offsets[:-1], lengths)
+    least = int(values.min(initial=0))
+    span, wide = (int(values.max(initial=0)) - least).bit_length(), int(lengths.max(initial=0)).bit_length()
+    if len(lengths).bit_length() + span + wide > 62:
+        order = np.lexsort((values, row))
+        return row[order], values[order], place[order]
+    # Small enough to sort as one number each, which is much faster.
+    keys = ((row << span | (values - least)) << wide) | place
+    keys.sort()
+    return keys >> (span + wide), (keys >> wide & ((1 << span) - 1)) + least, keys & ((1 << wide) - 1)
+
+
 TOKEN_FEATURES = T.StructType([
     T.StructField("seq_len", T.IntegerType()), T.StructField("uniq_cnt", T.IntegerType()),
     T.StructField("uniq_ratio", T.DoubleType()), T.StructField("top1_id", T.LongType()),
@@ -167,38 +148,28 @@ def token_feature_batch(values: np.ndarray, offsets: np.ndarray, half_life: floa
         return out
     values = values.astype(np.int64)
     row = np.repeat(np.arange(n_rows), lengths)
-    pos = np.arange(total) - np.repeat(offsets[:-1], lengths)
     # Distinct (row, token) pairs with count, first and last position.
-    order = np.lexsort((values, row))
-    rs, vs, ps = row[order], values[order], pos[order]
+    rs, vs, ps = by_value(values, offsets)
     new = np.ones(total, bool)
     new[1:] = (rs[1:] != rs[:-1]) | (vs[1:] != vs[:-1])
     starts = np.flatnonzero(new)
     cnt = np.diff(np.append(starts, total))
-    p_row, p_tok = rs[starts], vs[starts]
-    p_first = np.minimum.reduceat(ps, starts)
-    p_last = np.maximum.reduceat(ps, starts)
+    p_row = rs[starts]
+    p_first, p_last = ps[starts], ps[np.append(starts[1:], total) - 1]
     uniq = np.bincount(p_row, minlength=n_rows)
     nonempty = lengths > 0
     n_f = np.where(nonempty, lengths, 1).astype(np.float64)
     out["uniq_cnt"] = uniq.astype(np.int32)
     out["uniq_ratio"] = np.where(nonempty, uniq / n_f, 0.0)
     # Top tokens: most frequent, ties to the earliest first appearance.
-    o2 = np.lexsort((p_first, -cnt, p_row))
-    r2, c2, t2 = p_row[o2], cnt[o2], p_tok[o2]
-    head = np.ones(len(o2), bool)
-    head[1:] = r2[1:] != r2[:-1]
-    i1 = np.flatnonzero(head)
-    top1_cnt = np.zeros(n_rows)
-    top2_cnt = np.zeros(n_rows)
-    out["top1_id"][r2[i1]] = t2[i1]
-    top1_cnt[r2[i1]] = c2[i1]
-    i2 = i1 + 1
-    ok = i2 < len(o2)
-    ok[ok] = r2[i2[ok]] == r2[i1[ok]]
-    top2_cnt[r2[i1[ok]]] = c2[i2[ok]]
-    out["top1_share"] = top1_cnt / n_f
-    out["top2_share"] = top2_cnt / n_f
+    full, wide = np.flatnonzero(nonempty), int(lengths.max())
+    pairs = np.cumsum(uniq[full]) - uniq[full]
+    weight = cnt * wide + (wide - 1 - p_first)
+    top = np.maximum.reduceat(weight, pairs)
+    out["top1_id"][full] = values[offsets[full] + wide - 1 - top % wide]
+    out["top1_share"][full] = top // wide / lengths[full]
+    weight[weight == np.repeat(top, uniq[full])] = 0
+    out["top2_share"][full] = np.maximum.reduceat(weight, pairs) // wide / lengths[full]
     out["last_id"][nonempty] = values[offsets[1:][nonempty] - 1]
     # Longest run of equal neighbours.
     brk = np.ones(total, bool)
@@ -227,8 +198,7 @@ def _struct(out: dict, schema: T.StructType) -> pa.StructArray:
 def token_features(tokens: pa.Array) -> pa.Array:
     """Length, distinct count, top tokens and shares, last token, longest run,
     entropy and recency-decayed distinct count of each token list."""
-    values, offsets = _flat(tokens)
-    return _struct(token_feature_batch(values, offsets), TOKEN_FEATURES)
+    return in_parts(lambda values, offsets: _struct(token_feature_batch(values, offsets), TOKEN_FEATURES), tokens)
 
 
 #: Windows of the most recent values that a series is summarised over.
@@ -289,7 +259,87 @@ def series_feature_batch(values: np.ndarray, offsets: np.ndarray) -> dict:
 @F.arrow_udf(SERIES_FEATURES)
 def series_stats(series: pa.Array) -> pa.Array:
     """Level, spread, difference, slope and recent-window statistics of each series."""
-    return _struct(series_feature_batch(*_flat(series)), SERIES_FEATURES)
+    return in_parts(lambda values, offsets: _struct(series_feature_batch(values, offsets), SERIES_FEATURES), series)
+
+
+def row_moments(x: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and population std of non-empty rows, taken around each row's first value, so that equal values have std 0."""
+    first = x[begin]
+    off = x - np.repeat(first, size)
+    shift = np.add.reduceat(off, begin) / size
+    return first + shift, np.sqrt(np.add.reduceat((off - np.repeat(shift, size)) ** 2, begin) / size)
+
+
+ASINH_FEATURES = T.StructType([T.StructField("asinh_len", T.IntegerType()), T.StructField("asinh_mean", T.DoubleType()),
+                               T.StructField("asinh_std", T.DoubleType())])
+
+
+def asinh_batch(values: np.ndarray, offsets: np.ndarray, max_len: int = 256, bound: float = 30.0) -> dict:
+    """Length, mean and std per row of its last ``max_len`` values through ``asinh`` and clipping to ±bound."""
+    n = np.diff(offsets)
+    kept = np.minimum(n, max_len)
+    recent = np.arange(len(values)) >= np.repeat(offsets[1:] - kept, n)
+    found = {"asinh_len": kept.astype("i4"), "asinh_mean": np.zeros(len(n)), "asinh_std": np.zeros(len(n))}
+    full = np.flatnonzero(n)
+    if len(full):
+        x, size = np.clip(np.arcsinh(values[recent]), -bound, bound), kept[full]
+        found["asinh_mean"][full], found["asinh_std"][full] = row_moments(x, np.cumsum(size) - size, size)
+    return found
+
+
+@F.arrow_udf(ASINH_FEATURES)
+def asinh_stats(series: pa.Array) -> pa.Array:
+    """Length, mean and std of the last 256 values of each series through ``asinh`` and clipping to ±30; zeros for an empty one."""
+    return in_parts(lambda values, offsets: _struct(asinh_batch(values, offsets), ASINH_FEATURES), series)
+
+
+PROFILE_FEATURES = T.StructType([
+    T.StructField("length", T.IntegerType()), T.StructField("sum", T.LongType()), T.StructField("mean", T.DoubleType()),
+    T.StructField("std", T.DoubleType()), T.StructField("min", T.LongType()), T.StructField("max", T.LongType()),
+    T.StructField("is_increasing", T.BooleanType()), T.StructField("is_decreasing", T.BooleanType()),
+    T.StructField("unique_ratio", T.DoubleType()), T.StructField("dup_ratio", T.DoubleType())])
+
+
+def profile_batch(values: np.ndarray, offsets: np.ndarray) -> dict:
+    """Per-row profile of integer tokens; an empty row has length and sum 0, false flags and nulls."""
+    n = np.diff(offsets)
+    full = np.flatnonzero(n)
+    size, begin = n[full], offsets[full]
+    found = {"length": n.astype("i4"), "sum": np.zeros(len(n), "i8"), "is_increasing": n > 0, "is_decreasing": n > 0}
+    found |= {c: np.ma.masked_array(np.zeros(len(n), kind), n == 0)
+              for c, kind in [("mean", "f8"), ("std", "f8"), ("min", "i8"), ("max", "i8"), ("unique_ratio", "f8"), ("dup_ratio", "f8")]}
+    if not len(full):
+        return found
+    x = values.astype(float)
+    total = np.add.reduceat(values, begin)
+    for i in np.flatnonzero(np.add.reduceat(np.abs(x), begin) > 2.0 ** 62):
+        total[i] = sum(values[begin[i]:begin[i] + size[i]].tolist())  # an error if it doesn't fit 64 bits
+    same_row = np.ones(len(values), bool)
+    same_row[begin] = False
+    for name, wrong in [("is_increasing", np.less), ("is_decreasing", np.greater)]:
+        breaks = np.zeros(len(values), bool)
+        breaks[1:] = wrong(values[1:], values[:-1]) & same_row[1:]
+        found[name][full] = ~np.logical_or.reduceat(breaks, begin)
+    row, token, _ = by_value(values, offsets)
+    new = np.ones(len(values), bool)
+    new[1:] = (row[1:] != row[:-1]) | (token[1:] != token[:-1])
+    unique = np.bincount(row[new], minlength=len(n))[full] / size
+    mean, std = row_moments(x, begin, size)
+    for name, column in {"sum": total, "mean": mean, "std": std, "min": np.minimum.reduceat(values, begin),
+                         "max": np.maximum.reduceat(values, begin), "unique_ratio": unique, "dup_ratio": 1 - unique}.items():
+        found[name][full] = column
+    return found
+
+
+@F.arrow_udf(PROFILE_FEATURES)
+def profile(tokens: pa.Array) -> pa.Array:
+    """Length, sum, mean, std, min, max, monotonic flags, unique and duplicate ratios of each token list."""
+    return in_parts(lambda values, offsets: _struct(profile_batch(values, offsets), PROFILE_FEATURES), tokens)
+
+
+def row_profile(a: Column) -> list[Column]:
+    """The fields of :func:`profile` as columns."""
+    return [profile(a)[name].alias(name) for name in PROFILE_FEATURES.names]
 
 
 def _list_of_rows(matrix: np.ndarray) -> pa.Array:
@@ -321,7 +371,9 @@ def hashed_bag(dim: int = 128):
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def _bag(tokens: pa.Array) -> pa.Array:
-        values, offsets = _flat(tokens)
+        return in_parts(shares, tokens)
+
+    def shares(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
         uniq, inverse = np.unique(values.astype(np.int64), return_inverse=True)
         buckets = np.array([blake2b_bucket(t, dim) for t in uniq], dtype=np.int64)
         codes = buckets[inverse] if len(values) else np.zeros(0, np.int64)
@@ -339,7 +391,9 @@ def vocab_ratios(vocab: list[int]):
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def _ratios(tokens: pa.Array) -> pa.Array:
-        values, offsets = _flat(tokens)
+        return in_parts(shares, tokens)
+
+    def shares(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
         values = values.astype(np.int64)
         if width == 0:
             return _list_of_rows(np.zeros((len(offsets) - 1, 0)))

@@ -59,9 +59,7 @@ def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asinh_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last 256 values through asinh, clipped to ±30: length, mean and std."""
-    df = train_rows(spark, data_dir, label=False).select(
-        ID, sq.parse_series(SEQ, empty_as_zero=False).alias("x"))
-    return df.select(ID, *sq.asinh_stats(F.col("x")))
+    return history_features(spark, data_dir, sq.asinh_stats(sq.parse_series(SEQ, empty_as_zero=False))).select(ID, "features.*")
 
 
 def padded_token_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +114,44 @@ def test_padded_tokens_and_row_profile(spark):
     prof = df.select(*sq.row_profile(F.col("a"))).collect()
     assert prof[1]["length"] == 0 and prof[1]["is_increasing"] is False and prof[1]["mean"] is None
     assert prof[2]["is_increasing"] and prof[2]["is_decreasing"] and prof[2]["dup_ratio"] == 0.5
+
+
+def test_long_batches_are_taken_in_parts():
+    rows = pa.array([[3, 3, 1], [], [7] * 9, [2, -5], [], [4]], pa.list_(pa.int64()))
+    seen = []
+
+    def kernel(values, offsets):
+        seen.append(len(values))
+        return pa.array(np.add.reduceat(np.append(values, 0), offsets[:-1]) * (np.diff(offsets) > 0))
+
+    assert sq.in_parts(kernel, rows, 4).to_pylist() == [7, 0, 63, -3, 0, 4]
+    assert seen == [3, 9, 3]
+    assert len(sq.in_parts(kernel, rows.slice(0, 0))) == 0
+
+
+def test_profile_and_asinh_equal_brute_force():
+    draw = np.random.default_rng(3)
+    rows = [draw.integers(-4, 9, n) for n in [0, 1, 2, 300, 0, 17]] + [np.array([2**61, 2**61, -2**62]), np.full(400, 354), np.arange(5)]
+    flat, offsets = np.concatenate(rows).astype("i8"), np.cumsum([0, *map(len, rows)])
+    found, squeezed = sq.profile_batch(flat, offsets), sq.asinh_batch(flat.astype(float), offsets)
+    for i, x in enumerate(rows):
+        got, last = {name: column[i] for name, column in found.items()}, np.clip(np.arcsinh(x[-256:].astype(float)), -30, 30)
+        assert (got["length"], got["sum"]) == (len(x), sum(x.tolist()))
+        assert [c[i] for c in squeezed.values()] == pytest.approx([len(last), last.mean() if len(x) else 0, last.std() if len(x) else 0])
+        assert (got["is_increasing"], got["is_decreasing"]) == (len(x) > 0 and all(np.diff(x) >= 0), len(x) > 0 and all(np.diff(x) <= 0))
+        if len(x):
+            assert [got[c] for c in ("mean", "std", "min", "max")] == pytest.approx([x.mean(), x.std(), x.min(), x.max()])
+            assert got["unique_ratio"] == len(set(x.tolist())) / len(x)
+        else:
+            assert all(got[c] is np.ma.masked for c in ("mean", "std", "min", "max", "unique_ratio", "dup_ratio"))
+    with pytest.raises(OverflowError):
+        sq.profile_batch(np.array([2**62, 2**62]), np.array([0, 2]))
+
+
+def test_parsed_numbers_do_not_depend_on_how_a_text_is_parsed(spark):
+    # Each piece alone, and all in one text that also has pieces of every other kind.
+    pieces = ["7", " 8 ", "+3", "-0", "1.5", ".5", "5.", "1e3", "1e400", "x", "", "NaN", "2f", "\t4", "6\n", "\x009", "5\x7f", "99999999999999999999"]
+    df = spark.createDataFrame([(p,) for p in [*pieces, ",".join(pieces)]], "seq string")
+    rows = df.select(sq.parse_tokens("seq"), sq.parse_series("seq", empty_as_zero=False)).collect()
+    assert [sum((r[i] for r in rows[:-1]), []) for i in (0, 1)] == list(rows[-1])
+    assert rows[-1][0] == [7, 8, 3, 0, 4, 6]
