@@ -70,8 +70,7 @@ def padded_token_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-history length, sum, moments, range, monotonic flags and unique/duplicate ratios."""
-    parsed = parsed_histories(spark, data_dir)
-    return parsed.select(ID, *sq.row_profile(F.col("tokens")))
+    return history_features(spark, data_dir, sq.profile(sq.parse_tokens(SEQ))).select(ID, "features.*")
 
 
 def sequence_emptiness(spark: SparkSession, data_dir: str) -> DataFrame:
