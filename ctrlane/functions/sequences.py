@@ -331,8 +331,7 @@ def profile_batch(values: np.ndarray, offsets: np.ndarray) -> dict:
     new = np.ones(len(values), bool)
     new[1:] = (row[1:] != row[:-1]) | (token[1:] != token[:-1])
     unique = np.bincount(row[new], minlength=len(n))[full] / size
-    mean, std = row_moments(x, begin, size)
-    for name, column in {"sum": total, "mean": mean, "std": std, "min": np.minimum.reduceat(values, begin),
+    for name, column in {"sum": total, "mean": total / size, "std": row_moments(x, begin, size)[1], "min": np.minimum.reduceat(values, begin),
                          "max": np.maximum.reduceat(values, begin), "unique_ratio": unique, "dup_ratio": 1 - unique}.items():
         found[name][full] = column
     return found
