@@ -19,3 +19,9 @@ def test_features_are_made_before_rows_are_gathered_in_few_tasks(spark):
 
     params = SimpleNamespace(estimator=lambda label: SimpleNamespace(fit=fit))
     assert ml.fit_trees(train, ["x"], params)[1] == 7
+
+
+def test_network_is_fitted_in_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ml, "Pipeline", lambda stages: SimpleNamespace(fit=lambda data: data.rdd.getNumPartitions()))
+    train = spark.range(40, numPartitions=4).select((F.col("id") % 2).alias("clicked"), F.col("id").cast("double").alias("x"))
+    assert ml.fit_mlp(train, ["x"]) == 1
