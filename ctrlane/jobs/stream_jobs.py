@@ -45,8 +45,9 @@ def fit_scoring_state(spark: SparkSession, data_dir: str, state_dir: str) -> Non
     train = train_rows(spark, data_dir)
     typed = apply_typed(train, plan, maps).join(train.select(ID, LABEL), ID)
     feats = [c for c in typed_feature_columns(typed) if c != LABEL]
-    data = smp.downsample_negatives(typed.select(ID, LABEL, *[F.col(c).cast("double").alias(c) for c in feats]))
-    model, _ = ml.fit_trees(data, feats, ml.TreeParams(max_depth=4, min_instances=5, max_iter=30))
+    typed = typed.select(ID, LABEL, *[F.col(c).cast("double").alias(c) for c in feats]).persist()
+    model, _ = ml.fit_trees(smp.downsample_negatives(typed), feats, ml.TreeParams(max_depth=4, min_instances=5, max_iter=30))
+    typed.unpersist()
     model.write().save(f"{state_dir}/model")
 
 

@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from ctrlane.operators.models import positive_probability
 from ctrlane.sources.tables import is_folder
 
+#: Size of the files that a batch of a stream takes; a larger file is a batch of its own.
+BYTES_PER_BATCH = 256 << 20
+
 
 def typed_feature_columns(typed: DataFrame, key: str = "ID") -> list[str]:
     """Model inputs of a typed table: every typed column but the key and timestamps."""
@@ -35,7 +38,7 @@ def score_frame(typed: DataFrame, model: PipelineModel, key: str = "ID", out: st
 
 
 def score_stream(spark: SparkSession, source: str, schema: T.StructType, clean, model: PipelineModel,
-                 sink_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+                 sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                  key: str = "ID") -> DataFrame:
     """Score a file stream; ``clean`` maps a (streaming) DataFrame of raw rows to typed rows."""
     return append_stream(spark, source, schema, lambda rows: score_frame(clean(rows), model, key),
@@ -43,14 +46,16 @@ def score_stream(spark: SparkSession, source: str, schema: T.StructType, clean,
 
 
 def append_stream(spark: SparkSession, source: str, schema: T.StructType, transform: Callable[[DataFrame], DataFrame],
-                  sink_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                  sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the stream until the files present now are processed; return the sink contents.
 
-    ``source`` is a Parquet file or a folder of parts.
+    ``source`` is a Parquet file or a folder of parts. A batch takes files up to ``BYTES_PER_BATCH``,
+    so that many small ones share the cost of a batch, or ``files_per_batch`` if given.
     """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
     folder, glob = (source, "*.parquet") if is_folder(spark, source) else os.path.split(source)
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+              .option(*limit).parquet(folder))
     scored = transform(stream)
     query = (scored.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)

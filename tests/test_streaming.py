@@ -8,8 +8,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from ctrlane.operators.joins import maybe_broadcast
 from ctrlane.operators.models import assemble
-from ctrlane.streaming.scoring import score_frame, score_stream
+from ctrlane.streaming.scoring import append_stream, score_frame, score_stream
 
 
 def test_stream_matches_batch_and_resumes(spark):
@@ -39,3 +40,20 @@ def test_stream_matches_batch_and_resumes(spark):
     assert first.count() == 90 and len(got) == 90 and len({i for i, _ in got}) == 90
     for i, p in got:
         assert p == pytest.approx(batch[i], abs=1e-12)
+
+
+def test_small_files_share_a_batch(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(40, numPartitions=4)
+    rows.write.parquet(f"{folder}/rows")
+    for name, limit, batches in [("each", 1, 4), ("all", None, 1)]:
+        found = append_stream(spark, f"{folder}/rows", rows.schema, lambda d: d, f"{folder}/{name}", f"{folder}/{name}-state", limit)
+        assert sorted(r.id for r in found.collect()) == list(range(40))
+        assert len([f for f in os.listdir(f"{folder}/{name}-state/commits") if f.isdigit()]) == batches
+
+
+def test_a_small_lookup_is_broadcast_by_one_task(spark):
+    table = spark.range(100).repartition(8).cache()
+    lookup = maybe_broadcast(table)
+    assert lookup.rdd.getNumPartitions() == 1 and lookup.count() == 100
+    table.unpersist()
