@@ -53,6 +53,26 @@ def test_early_stopped_trees_keep_the_best_rounds(spark):
     assert [r.p for r in ml.predict(again, valid, []).collect()] == [r.p for r in ml.predict(model, valid, []).collect()]
 
 
+def test_folds_of_time_share_one_feature_table(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(f"r{i}", i // 50, i % 7 / 7, int(i % 7 > 4)) for i in range(200)], "ID string, fold int, a double, clicked int")
+    params = ml.TreeParams(max_depth=2, max_iter=2)
+    found, _, trees = ml.cross_validate(rows.mapInArrow(count, rows.schema), ["a"], params, earlier_only=True)
+    got = {r["ID"]: (r["fold"], r["p"]) for r in found.collect()}
+    assert {i: f for i, (f, _) in got.items()} == {f"r{i}": i // 50 for i in range(50, 200)}
+    assert seen.value == 200 and trees == [2, 2, 2]
+    changed = rows.withColumn("clicked", F.when(F.col("fold") == 3, 1 - F.col("clicked")).otherwise(F.col("clicked")))
+    again = ml.cross_validate(changed, ["a"], params, earlier_only=True)[0]
+    assert {r["ID"]: (r["fold"], r["p"]) for r in again.collect()} == got
+    assert ml.cross_validate(rows.where("fold = 0"), ["a"], params, earlier_only=True)[0].count() == 0
+
+
 def test_stream_reads_every_part_once_and_resumes(spark, planted, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
